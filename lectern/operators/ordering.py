@@ -59,3 +59,19 @@ def max_id(df: DataFrame, id_col: str) -> int:
     """Largest id of a table (0 for an empty table); a single aggregated value."""
     row = df.agg(F.max(id_col).alias("m")).first()
     return int(row["m"]) if row and row["m"] is not None else 0
+
+
+def group_positions(df: DataFrame, group: list[str], order: list[Column | str],
+                    name: str = "rank") -> DataFrame:
+    """Add ``name``: 1-based position of each row within its group, in ``order``.
+
+    The rows are numbered in one global order of (group, order), which range
+    partitioning spreads over many tasks even when one group is very large,
+    and the group's first position is subtracted. Null group keys form groups.
+    """
+    keyed = df.withColumn("__gkey", F.struct(*[F.col(g) for g in group]))
+    ranked = global_positions(keyed, [F.col("__gkey").asc_nulls_first(), *_sort_exprs(order)], "__gpos")
+    first = ranked.groupBy("__gkey").agg(F.min("__gpos").alias("__gfirst"))
+    out = ranked.join(first, ranked["__gkey"].eqNullSafe(first["__gkey"])).drop(first["__gkey"])
+    return out.withColumn(name, (F.col("__gpos") - F.col("__gfirst") + 1).cast("long")) \
+        .drop("__gkey", "__gpos", "__gfirst")

@@ -292,37 +292,71 @@ def sibling_ranks(comments: DataFrame) -> DataFrame:
                            "sibling_rank").drop("__sib")
 
 
-def comment_threads(comments: DataFrame, max_levels: int | None = None) -> DataFrame:
+def comment_threads(comments: DataFrame) -> DataFrame:
     """Reply forests as flat rows (comment, target, root_id, depth, path).
 
-    Levels are expanded from the roots one join at a time until no reply is
-    left, so depth is unbounded; orphans, replies that leave their target
-    and cycles are never reached. Each level is checkpointed so the plan does
-    not grow with the depth.
+    Pointer doubling: every comment starts with a jump to its parent and a
+    path segment holding its own sibling rank. Each round, a comment whose
+    jump is unresolved takes over its ancestor's jump and prepends the
+    ancestor's segment, so the chain to the root is walked in about
+    log2(depth) rounds whatever the depth. A chain that meets a missing
+    parent or a reply on another target is invalid, and a chain still
+    unresolved once the jump length exceeds the row count is a cycle. Each
+    round is checkpointed so the plan does not grow.
     """
-    ranked = cut_lineage(sibling_ranks(comments))
-    replies = ranked.filter(F.col("parent_comment_id").isNotNull())
-    level = ranked.filter(F.col("parent_comment_id").isNull()).select(
-        "comment_id", "comment_type", "comment_type_id", F.col("comment_id").alias("root_id"),
-        F.lit(0).alias("depth"), F.array(F.col("sibling_rank").cast("int")).alias("path"))
-    level = cut_lineage(level)
-    levels = [level]
-    depth = 0
-    while level.limit(1).count() > 0 and (max_levels is None or depth < max_levels):
-        depth += 1
-        parent = level.select(F.col("comment_id").alias("parent_comment_id"),
-                              F.col("comment_type").alias("__pt"), F.col("comment_type_id").alias("__pid"),
-                              "root_id", F.col("path").alias("__ppath"))
-        nxt = replies.join(parent, "parent_comment_id").filter(
-            (F.col("comment_type") == F.col("__pt")) & F.col("comment_type_id").eqNullSafe(F.col("__pid")))
-        level = cut_lineage(nxt.select(
-            "comment_id", "comment_type", "comment_type_id", "root_id", F.lit(depth).alias("depth"),
-            F.concat(F.col("__ppath"), F.array(F.col("sibling_rank").cast("int"))).alias("path")))
-        levels.append(level)
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    return out.withColumn("depth", F.col("depth").cast("int"))
+    ranked = sibling_ranks(comments)
+    nodes = ranked.select("comment_id", "parent_comment_id", "comment_type", "comment_type_id", "sibling_rank")
+    parents = nodes.select(F.col("comment_id").alias("parent_comment_id"), F.col("comment_type").alias("__pt"),
+                           F.col("comment_type_id").alias("__pid"), F.lit(True).alias("__found"))
+    edge_ok = (F.col("parent_comment_id").isNull()
+               | (F.coalesce(F.col("__found"), F.lit(False)) & (F.col("comment_type") == F.col("__pt"))
+                  & F.col("comment_type_id").eqNullSafe(F.col("__pid"))))
+    state = nodes.join(parents, "parent_comment_id", "left").select(
+        "comment_id", "comment_type", "comment_type_id",
+        F.col("parent_comment_id").alias("jump"),
+        F.when(F.col("parent_comment_id").isNull(), F.col("comment_id")).alias("root_id"),
+        F.when(F.col("parent_comment_id").isNull(), F.lit(0)).otherwise(F.lit(1)).alias("depth"),
+        F.array(F.col("sibling_rank").cast("int")).alias("path"),
+        edge_ok.alias("ok"))
+    state = cut_lineage(state)
+    total = state.count()
+    span = 1
+    while span <= total:
+        pending = state.filter(F.col("jump").isNotNull() & F.col("ok"))
+        if pending.limit(1).count() == 0:
+            break
+        anc = state.select(F.col("comment_id").alias("jump"), F.col("jump").alias("__aj"),
+                           F.col("root_id").alias("__ar"), F.col("depth").alias("__ad"),
+                           F.col("path").alias("__ap"), F.col("ok").alias("__aok"))
+        moved = pending.join(anc, "jump", "left").select(
+            "comment_id", "comment_type", "comment_type_id",
+            F.col("__aj").alias("jump"), F.col("__ar").alias("root_id"),
+            (F.col("depth") + F.col("__ad")).alias("depth"),
+            F.concat(F.col("__ap"), F.col("path")).alias("path"),
+            (F.col("ok") & F.coalesce(F.col("__aok"), F.lit(False))).alias("ok"))
+        settled = state.join(pending.select("comment_id"), "comment_id", "left_anti")
+        state = cut_lineage(settled.unionByName(moved))
+        span *= 2
+    out = state.filter(F.col("jump").isNull() & F.col("ok") & F.col("root_id").isNotNull())
+    return out.select("comment_id", "comment_type", "comment_type_id", "root_id",
+                      F.col("depth").cast("int").alias("depth"), "path")
+
+
+COMMENT_THREADS_SQL = """
+WITH RECURSIVE r AS (
+  SELECT comment_id, parent_comment_id, comment_type, comment_type_id,
+    CAST(row_number() OVER (PARTITION BY parent_comment_id IS NULL, parent_comment_id, comment_type, comment_type_id
+                            ORDER BY comment_created_at DESC, comment_id DESC) AS INTEGER) AS rk
+  FROM comments),
+t AS (
+  SELECT comment_id, comment_type, comment_type_id, comment_id AS root_id, 0 AS depth, [rk] AS path
+  FROM r WHERE parent_comment_id IS NULL
+  UNION ALL
+  SELECT c.comment_id, c.comment_type, c.comment_type_id, t.root_id, t.depth + 1, list_append(t.path, c.rk)
+  FROM r c JOIN t ON c.parent_comment_id = t.comment_id AND c.comment_type = t.comment_type
+    AND c.comment_type_id IS NOT DISTINCT FROM t.comment_type_id)
+SELECT comment_id, comment_type, comment_type_id, root_id, CAST(depth AS INTEGER) AS depth, path FROM t
+"""
 
 
 def comment_page(comments: DataFrame, interactions: DataFrame, users: DataFrame, texts: DataFrame,

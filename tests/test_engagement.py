@@ -25,6 +25,7 @@ CASES = [
     (E.run_profile_texts, E.PROFILE_TEXTS_SQL),
     (E.run_profile_lists, E.PROFILE_LISTS_SQL),
     (E.run_user_roster, E.USER_ROSTER_SQL),
+    (E.run_comment_threads, E.COMMENT_THREADS_SQL),
 ]
 
 

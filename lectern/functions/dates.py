@@ -34,3 +34,9 @@ def date_parts(c: Column | str) -> tuple[Column, Column, Column]:
 def with_date_parts(df, source: str, year: str, month: str, day: str):
     y, m, d = date_parts(source)
     return df.withColumn(year, y).withColumn(month, m).withColumn(day, d)
+
+
+def utc_date(ts: Column | str) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lectern.functions.dates import utc_date
+
 from lectern.operators.ordering import dense_ids, max_id
 from lectern.session import cut_lineage
 from lectern.sources.requests import (bool_field, dedupe_requests, field, long_field, long_list_field,
@@ -137,7 +139,7 @@ def create_lists(lists: DataFrame, elements: DataFrame, api_requests: DataFrame
     winners = req.join(first, ["list_name", "seq"]).join(taken, "list_name", "left_anti")
     created = dense_ids(winners, "list_id", max_id(lists, "list_id"), ["seq"])
     created = cut_lineage(created.select(
-        "list_name", "user_id", "list_description", "list_type", F.to_date("ts").alias("list_created"),
+        "list_name", "user_id", "list_description", "list_type", utc_date("ts").alias("list_created"),
         F.coalesce(F.size("__elements"), F.lit(0)).cast("int").alias("elements"), "list_id", "seq",
         "__elements"))
     new_lists = created.select(
@@ -169,7 +171,7 @@ def apply_list_edits(lists: DataFrame, elements: DataFrame, api_requests: DataFr
     req = req.join(lists.select("list_id"), "list_id", "left_semi")
     stored = elements.select("list_id", "value", "element_id", "element_added", "order_rank",
                              F.lit(-1).cast("long").alias("__added_seq"))
-    added = req.select("list_id", "seq", F.to_date("ts").alias("element_added"), F.explode("__add").alias("value"))
+    added = req.select("list_id", "seq", utc_date("ts").alias("element_added"), F.explode("__add").alias("value"))
     added = added.select("list_id", "value", F.lit(None).cast("long").alias("element_id"), "element_added",
                          F.lit(None).cast("int").alias("order_rank"), F.col("seq").alias("__added_seq"))
     removals = req.select("list_id", "seq", F.explode("__remove").alias("value")) \
@@ -193,7 +195,7 @@ def apply_list_edits(lists: DataFrame, elements: DataFrame, api_requests: DataFr
     per_list = req.groupBy("list_id").agg(
         F.max_by(F.col("list_name"), F.when(F.col("list_name").isNotNull(), F.col("seq"))).alias("__name2"),
         F.max(F.coalesce(F.col("__delete"), F.lit(False))).alias("__del"),
-        F.max_by(F.to_date("ts"), "seq").alias("__modified"))
+        F.max_by(utc_date("ts"), "seq").alias("__modified"))
     j = lists.join(per_list, "list_id", "left")
     new_lists = j.select(*[
         F.coalesce("__name2", "list_name").alias(c) if c == "list_name"
@@ -277,7 +279,7 @@ def register_users(users: DataFrame, api_requests: DataFrame, max_rounds: int =
             accepted = accepted.unionByName(part)
     numbered = dense_ids(accepted, "user_id", max_id(users, "user_id"), ["seq"])
     return numbered.select(F.col("seq").alias("request_seq"), "user_id", "user_name", "user_email",
-                           F.lit("basic").alias("user_role"), F.to_date("ts").alias("user_created"))
+                           F.lit("basic").alias("user_role"), utc_date("ts").alias("user_created"))
 
 
 def apply_user_updates(users: DataFrame, api_requests: DataFrame) -> DataFrame:

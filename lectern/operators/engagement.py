@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lectern.functions.dates import utc_date
+
 from lectern.functions.entity import last_segment
 from lectern.functions.labels import author_label, author_label_sql, text_label
 from lectern.functions.text import contains_ci, leading_integer
@@ -403,7 +405,7 @@ def profile_texts(interactions: DataFrame, texts: DataFrame) -> DataFrame:
     return out.select(
         "interaction_id", "user_id", "section", "text_id", "text_q_bare", "author_id",
         F.when(F.col("section").isin("watch", "checks"), F.col("text_title")).alias("text_title"),
-        F.when(F.col("section") == "checks", F.to_date("interaction_date")).alias("check_date"))
+        F.when(F.col("section") == "checks", utc_date("interaction_date")).alias("check_date"))
 
 
 PROFILE_TEXTS_SQL = """
@@ -507,7 +509,7 @@ DEFAULT_NOW = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 
 def age_string(event: Column, now: Column) -> Column:
     """``'<d> days <h> hours ago'``; d is UTC calendar days, h whole hours modulo 24."""
-    d = F.datediff(F.to_date(now), F.to_date(event))
+    d = F.datediff(utc_date(now), utc_date(event))
     secs = now.cast("long") - event.cast("long")
     h = F.floor(secs / 3600) % 24
     return F.concat(F.when(d > 0, F.concat(d.cast("string"), F.lit(" days "))).otherwise(F.lit("")),

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lectern.functions.dates import utc_date
+
 from lectern.functions.labels import author_label, author_label_sql, floruit_short
 from lectern.functions.sets import string_set
 from lectern.functions.text import contains_ci
@@ -327,8 +329,8 @@ def load_audit(authors: DataFrame, texts: DataFrame, wikiauthors: DataFrame,
     """Highest id against row count, and rows added on ``day`` that are staged."""
     staged_a = wikiauthors.select(F.col("author").alias("author_q")).distinct()
     staged_t = wikitexts.select(F.col("book").alias("text_q")).distinct()
-    on_day_a = F.to_date("author_added_date") == F.lit(day).cast("date")
-    on_day_t = F.to_date("text_added_date") == F.lit(day).cast("date")
+    on_day_a = utc_date("author_added_date") == F.lit(day).cast("date")
+    on_day_t = utc_date("text_added_date") == F.lit(day).cast("date")
     a_stats = authors.agg(F.max("author_id").alias("max_id"), F.count(F.lit(1)).alias("row_count"))
     t_stats = texts.agg(F.max("text_id").alias("max_id"), F.count(F.lit(1)).alias("row_count"))
     a_day = authors.filter(on_day_a).join(staged_a, "author_q", "left_semi") \

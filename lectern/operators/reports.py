@@ -38,13 +38,17 @@ def authors_by_text_count(authors: DataFrame, texts: DataFrame, country: str = "
     a school inspector, or are unknown, are left out.
     """
     lang = "" if language == "All" else language
-    a = _eligible_authors(authors, country).select("author_id", "author_name_language")
-    pairs = linked_pairs(texts, a, "exact", ["text_id", "text_language"],
-                         ["author_id", "author_name_language"])
-    counted = pairs.filter(contains_ci("text_language", lang)
-                           | (F.col("text_language").isNull()
-                              & (F.col("author_name_language") == F.lit(lang))))
-    counts = counted.groupBy("author_id").agg(F.countDistinct("text_id").alias("texts"))
+    a = _eligible_authors(authors, country).select(
+        "author_id", "author_name_language", F.col("author_id").cast("string").alias("link_key"))
+    # One row per (author id string, language) before the join: a hot author adds
+    # at most one row per language. A text has one language, so the per-group
+    # distinct counts add up to the author's distinct count.
+    per_key = texts.filter(F.col("author_id").isNotNull()).groupBy(
+        F.col("author_id").alias("link_key"), "text_language").agg(F.countDistinct("text_id").alias("n"))
+    counted = per_key.join(a, "link_key").filter(
+        contains_ci("text_language", lang)
+        | (F.col("text_language").isNull() & (F.col("author_name_language") == F.lit(lang))))
+    counts = counted.groupBy("author_id").agg(F.sum("n").cast("long").alias("texts"))
     out = counts.join(authors, "author_id").select(
         "author_id",
         F.col("author_nationality").alias("nationality"),
@@ -116,10 +120,10 @@ GROUP BY a.author_id
 def author_text_coverage(authors: DataFrame, texts: DataFrame) -> DataFrame:
     """For authors with a nationality: linked texts and those with an entity id."""
     a = authors.filter(F.col("author_nationality").isNotNull())
-    pairs = linked_pairs(texts, a, "exact", ["text_id", "text_q"])
-    counts = pairs.groupBy("author_id").agg(
+    per_key = texts.filter(F.col("author_id").isNotNull()).groupBy(F.col("author_id").alias("link_key")).agg(
         F.countDistinct("text_id").alias("texts"),
         F.countDistinct(F.when(F.col("text_q").isNotNull(), F.col("text_id"))).alias("texts_wiki"))
+    counts = per_key.join(_authors_by_key(a, "author_id"), "link_key").drop("link_key")
     out = (a.select("author_id", author_label().alias("label"))
            .join(counts, "author_id", "left")
            .fillna(0, ["texts", "texts_wiki"]))
@@ -138,12 +142,22 @@ FROM authors a LEFT JOIN c USING (author_id) WHERE a.author_nationality IS NOT N
 """)
 
 
+def _texts_per_key(texts: DataFrame) -> DataFrame:
+    """(link_key, n): texts per stored author_id string, counted before any join."""
+    return texts.filter(F.col("author_id").isNotNull()).groupBy(F.col("author_id").alias("link_key")) \
+        .agg(F.count(F.lit(1)).alias("n"))
+
+
+def _authors_by_key(authors: DataFrame, *cols: str) -> DataFrame:
+    return authors.select(F.col("author_id").cast("string").alias("link_key"), *cols)
+
+
 def texts_by_nationality(texts: DataFrame, authors: DataFrame) -> DataFrame:
     """Texts per trimmed nationality piece of their author."""
-    pairs = linked_pairs(texts, authors, "exact", ["text_id"], ["author_id", "author_nationality"])
-    pieces = pairs.select(F.explode(F.split("author_nationality", ",")).alias("p")) \
-        .select(F.trim("p").alias("nationality")).filter(F.col("nationality") != "")
-    return pieces.groupBy("nationality").agg(F.count(F.lit(1)).alias("texts"))
+    per_author = _texts_per_key(texts).join(_authors_by_key(authors, "author_nationality"), "link_key")
+    pieces = per_author.select("n", F.explode(F.split("author_nationality", ",")).alias("p")) \
+        .select("n", F.trim("p").alias("nationality")).filter(F.col("nationality") != "")
+    return pieces.groupBy("nationality").agg(F.sum("n").cast("long").alias("texts"))
 
 
 TEXTS_BY_NATIONALITY_SQL = """
@@ -160,12 +174,12 @@ def texts_by_century(texts: DataFrame, authors: DataFrame) -> DataFrame:
 
     Integer division truncates toward zero: 1900 is century 20, -450 is -3, -50 is 1.
     """
-    pairs = linked_pairs(texts, authors, "exact", ["text_id"],
-                         ["author_id", "author_birth_year", "author_death_year"])
+    per_author = _texts_per_key(texts).join(
+        _authors_by_key(authors, "author_birth_year", "author_death_year"), "link_key")
     y = F.coalesce("author_birth_year", "author_death_year")
     century = ((y - y % 100) / 100 + 1).cast("int")
-    return pairs.groupBy(F.when(y.isNotNull(), century).alias("century")) \
-        .agg(F.count(F.lit(1)).alias("texts"))
+    return per_author.groupBy(F.when(y.isNotNull(), century).alias("century")) \
+        .agg(F.sum("n").cast("long").alias("texts"))
 
 
 TEXTS_BY_CENTURY_SQL = """
@@ -327,18 +341,18 @@ FROM authors a WHERE a.author_q IN (SELECT author FROM wikiauthors)
 def load_audit(authors: DataFrame, texts: DataFrame, wikiauthors: DataFrame,
                wikitexts: DataFrame, day: str) -> DataFrame:
     """Highest id against row count, and rows added on ``day`` that are staged."""
-    staged_a = wikiauthors.select(F.col("author").alias("author_q")).distinct()
-    staged_t = wikitexts.select(F.col("book").alias("text_q")).distinct()
-    on_day_a = utc_date("author_added_date") == F.lit(day).cast("date")
-    on_day_t = utc_date("text_added_date") == F.lit(day).cast("date")
-    a_stats = authors.agg(F.max("author_id").alias("max_id"), F.count(F.lit(1)).alias("row_count"))
-    t_stats = texts.agg(F.max("text_id").alias("max_id"), F.count(F.lit(1)).alias("row_count"))
-    a_day = authors.filter(on_day_a).join(staged_a, "author_q", "left_semi") \
-        .agg(F.count(F.lit(1)).alias("added_on_day"))
-    t_day = texts.filter(on_day_t).join(staged_t, "text_q", "left_semi") \
-        .agg(F.count(F.lit(1)).alias("added_on_day"))
-    return (a_stats.crossJoin(a_day).select(F.lit("authors").alias("table_name"), "*")
-            .unionByName(t_stats.crossJoin(t_day).select(F.lit("texts").alias("table_name"), "*")))
+    staged_a = wikiauthors.select(F.col("author").alias("author_q"), F.lit(True).alias("__staged")).distinct()
+    staged_t = wikitexts.select(F.col("book").alias("text_q"), F.lit(True).alias("__staged")).distinct()
+    day_lit = F.lit(day).cast("date")
+
+    def audit(df: DataFrame, name: str, id_col: str, q_col: str, added: str, staged: DataFrame) -> DataFrame:
+        flagged = df.select(id_col, q_col, added).join(staged, q_col, "left")
+        on_day = (utc_date(added) == day_lit) & F.coalesce(F.col("__staged"), F.lit(False))
+        return flagged.agg(F.max(id_col).alias("max_id"), F.count(F.lit(1)).alias("row_count"),
+                           F.count_if(on_day).alias("added_on_day")) \
+            .select(F.lit(name).alias("table_name"), "max_id", "row_count", "added_on_day")
+    return audit(authors, "authors", "author_id", "author_q", "author_added_date", staged_a).unionByName(
+        audit(texts, "texts", "text_id", "text_q", "text_added_date", staged_t))
 
 
 LOAD_AUDIT_SQL = """

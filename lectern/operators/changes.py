@@ -177,7 +177,7 @@ def apply_list_edits(lists: DataFrame, elements: DataFrame, api_requests: DataFr
     removals = req.select("list_id", "seq", F.explode("__remove").alias("value")) \
         .groupBy("list_id", "value").agg(F.max("seq").alias("__rm"))
     orders = req.select("list_id", "seq", F.posexplode("__order").alias("__pos", "value")) \
-        .groupBy("list_id", "value").agg(F.max_by(F.struct("seq", "__pos"), "seq").alias("__ord"))
+        .groupBy("list_id", "value").agg(F.max(F.struct("seq", "__pos")).alias("__ord"))
     items = stored.unionByName(added).join(removals, ["list_id", "value"], "left") \
         .filter(F.col("__rm").isNull() | (F.col("__rm") < F.col("__added_seq")))
     items = items.join(orders, ["list_id", "value"], "left")

@@ -578,6 +578,61 @@ WHERE NOT lower(user_name) LIKE '%deleted%' AND user_role IS NOT NULL AND user_r
 """
 
 
+# --- popularity and counter checks -------------------------------------------
+
+def author_popularity(authors: DataFrame, texts: DataFrame, interactions: DataFrame) -> DataFrame:
+    """Authors ranked by the distinct readers of their texts (whole-string author link).
+
+    Marks are reduced to distinct (text, reader) pairs and then to distinct
+    (author id string, reader) pairs before the author join, so a hot text
+    or author adds one row per reader, not per mark.
+    """
+    readers = interactions.filter(F.col("interaction_kind").isin(TEXT_KINDS) & F.col("target_id").isNotNull()
+                                  & F.col("user_id").isNotNull()) \
+        .select(F.col("target_id").alias("text_id"), "user_id").distinct()
+    by_key = readers.join(texts.select("text_id", F.col("author_id").alias("link_key"))
+                          .filter(F.col("link_key").isNotNull()), "text_id") \
+        .select("link_key", "user_id").distinct()
+    counts = by_key.groupBy("link_key").agg(F.count(F.lit(1)).alias("readers"))
+    a = authors.select("author_id", author_label().alias("label"),
+                       F.col("author_id").cast("string").alias("link_key"))
+    out = a.join(counts, "link_key").select("author_id", "label", F.col("readers").cast("long").alias("readers"))
+    return global_positions(out, [F.col("readers").desc(), F.col("author_id").asc()], "rank")
+
+
+AUTHOR_POPULARITY_SQL = author_label_sql("a.", """
+WITH r AS (SELECT DISTINCT t.author_id AS k, i.user_id FROM interactions i JOIN texts t ON t.text_id = i.target_id
+           WHERE i.interaction_kind IN ('checks', 'watch', 'favorites', 'dislikes') AND i.user_id IS NOT NULL
+             AND t.author_id IS NOT NULL),
+c AS (SELECT k, count(*) AS readers FROM r GROUP BY k)
+SELECT a.author_id, {label} AS label, c.readers,
+       row_number() OVER (ORDER BY c.readers DESC, a.author_id) AS rank
+FROM authors a JOIN c ON c.k = CAST(a.author_id AS VARCHAR)
+""")
+
+
+def stale_comment_counters(comments: DataFrame, interactions: DataFrame) -> DataFrame:
+    """Comments whose stored like or dislike counter differs from the count of rating marks."""
+    counts = kind_counts(interactions, COMMENT_KINDS, ["likes", "dislikes"], key="comment_id")
+    j = comments.select("comment_id", F.col("comment_likes").alias("stored_likes"),
+                        F.col("comment_dislikes").alias("stored_dislikes")).join(counts, "comment_id", "left")
+    out = j.select("comment_id", "stored_likes", F.coalesce("likes", F.lit(0)).cast("long").alias("likes"),
+                   "stored_dislikes", F.coalesce("dislikes", F.lit(0)).cast("long").alias("dislikes"))
+    return out.filter(~F.coalesce(F.col("stored_likes"), F.lit(0)).cast("long").eqNullSafe(F.col("likes"))
+                      | ~F.coalesce(F.col("stored_dislikes"), F.lit(0)).cast("long").eqNullSafe(F.col("dislikes")))
+
+
+STALE_COMMENT_COUNTERS_SQL = """
+WITH c AS (SELECT target_id AS comment_id, count(*) FILTER (WHERE interaction_kind = 'comment_like') AS likes,
+             count(*) FILTER (WHERE interaction_kind = 'comment_dislike') AS dislikes
+           FROM interactions WHERE target_id IS NOT NULL GROUP BY target_id)
+SELECT m.comment_id, m.comment_likes AS stored_likes, coalesce(c.likes, 0) AS likes,
+       m.comment_dislikes AS stored_dislikes, coalesce(c.dislikes, 0) AS dislikes
+FROM comments m LEFT JOIN c USING (comment_id)
+WHERE coalesce(m.comment_likes, 0) <> coalesce(c.likes, 0) OR coalesce(m.comment_dislikes, 0) <> coalesce(c.dislikes, 0)
+"""
+
+
 # --- jobs --------------------------------------------------------------------
 
 def run_interaction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -684,3 +739,13 @@ def run_activity_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_user_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_roster(Catalog(spark, data_dir).users)
+
+
+def run_author_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Catalog(spark, data_dir)
+    return author_popularity(c.authors, c.texts, c.interactions)
+
+
+def run_stale_comment_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Catalog(spark, data_dir)
+    return stale_comment_counters(c.comments, c.interactions)

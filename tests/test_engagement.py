@@ -26,6 +26,8 @@ CASES = [
     (E.run_profile_lists, E.PROFILE_LISTS_SQL),
     (E.run_user_roster, E.USER_ROSTER_SQL),
     (E.run_comment_threads, E.COMMENT_THREADS_SQL),
+    (E.run_author_popularity, E.AUTHOR_POPULARITY_SQL),
+    (E.run_stale_comment_counters, E.STALE_COMMENT_COUNTERS_SQL),
 ]
 
 

@@ -1,12 +1,14 @@
 """Writing new versions of catalogue and community tables.
 
-A job never overwrites a table it reads: each run writes a fresh version
-folder and reads it back, so downstream steps see exactly what was stored.
+A job never overwrites or deletes a table: each run writes a fresh version
+folder, named so that versions sort by the time they were written, and
+reads it back, so downstream steps see exactly what was stored. The current
+version of a table is its newest complete version.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lectern.session import new_snapshot_path, output_root
 
@@ -20,14 +22,32 @@ def write_snapshot(df: DataFrame, table: str) -> DataFrame:
 
 
 def replace_derived(df: DataFrame, table: str) -> DataFrame:
-    """Replace a derived table as a whole.
+    """Replace a derived table as a whole: its new content becomes the newest version.
 
-    The new content is written to a fresh version folder first; the stable
-    path ``<root>/<table>/current`` is then overwritten from that copy, so the
-    overwrite never reads the path it writes.
+    The previous versions stay where they are; readers use ``read_current``.
     """
-    spark = df.sparkSession
-    staged = write_snapshot(df, table)
-    current = f"{output_root(spark)}/{table}/current"
-    staged.write.mode("overwrite").parquet(current)
-    return spark.read.schema(df.schema).parquet(current)
+    return write_snapshot(df, table)
+
+
+def version_paths(spark: SparkSession, table: str) -> list[str]:
+    """Complete versions of ``table`` (those with a success marker), oldest first."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(f"{output_root(spark)}/{table}")
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    out = []
+    for status in fs.listStatus(root):
+        p = status.getPath()
+        if status.isDirectory() and p.getName().startswith("v=") and \
+                fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
+            out.append(p.toString())
+    return sorted(out)
+
+
+def read_current(spark: SparkSession, table: str) -> DataFrame:
+    """The newest complete version of ``table``."""
+    versions = version_paths(spark, table)
+    if not versions:
+        raise FileNotFoundError(f"no version of {table} under {output_root(spark)}")
+    return spark.read.parquet(versions[-1])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import SparkSession
@@ -61,11 +62,12 @@ def output_root(spark: SparkSession) -> str:
 
 
 def new_snapshot_path(spark: SparkSession, table: str) -> str:
-    """A fresh folder for a new version of ``table``.
+    """A fresh folder for a new version of ``table``, named to sort by write time.
 
     Every run writes a new version, so no job reads and overwrites one path.
     """
-    return f"{output_root(spark)}/{table}/v={uuid.uuid4().hex}"
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
+    return f"{output_root(spark)}/{table}/v={stamp}-{uuid.uuid4().hex[:12]}"
 
 
 def cut_lineage(df):

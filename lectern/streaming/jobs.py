@@ -4,8 +4,9 @@ Each job reads a table as an unbounded file stream, removes repeated
 arrivals with state-store deduplication on the row's id, keeps its running
 result in streaming state and hands each micro-batch's updated keys to
 ``foreachBatch``. The sink is a changelog: every batch appends its updated
-rows under ``batch_id=<n>``, written with overwrite so a replayed batch
-replaces its own folder, and the current table is the latest row per key.
+rows under ``batch_id=<n>/attempt=<id>``; a replayed batch writes the same
+rows again under a new attempt, readers collapse identical rows, and the
+current table is the latest row per key. Nothing is overwritten or deleted.
 The query checkpoint records source offsets and state, so a restarted job
 neither loses nor repeats rows.
 """
@@ -15,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
+import uuid
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -50,15 +52,17 @@ class Changelog:
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         if df.isEmpty():
             return
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(
+            f"{self.path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
     def history(self, spark: SparkSession) -> DataFrame:
-        schema = T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())])
+        schema = T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType()),
+                               T.StructField("attempt", T.StringType())])
         try:
-            return spark.read.schema(schema).parquet(self.path)
+            return spark.read.schema(schema).parquet(self.path).drop("attempt").distinct()
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-                return spark.createDataFrame([], schema)
+                return spark.createDataFrame([], schema).drop("attempt")
             raise
 
     def latest_rows(self, spark: SparkSession, key: list[str]) -> DataFrame:

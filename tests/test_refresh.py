@@ -60,3 +60,12 @@ def test_insert_jobs_give_dense_new_ids(spark, sf_small):
     assert new.filter(F.col("author_id").isNotNull()).count() == 0
     authors = P.run_insert_new_authors(spark, sf_small)
     assert authors.select("author_q").distinct().count() == authors.count()
+
+
+def test_derived_refresh_keeps_versions_and_reads_newest(spark, sf_small):
+    from lectern.plans.snapshots import read_current, version_paths
+    first = P.run_author_bookcount_refresh(spark, sf_small).count()
+    P.run_author_bookcount_refresh(spark, sf_small)
+    versions = version_paths(spark, "author_bookcount")
+    assert len(versions) >= 2 and versions == sorted(versions)
+    assert read_current(spark, "author_bookcount").count() == first

@@ -292,6 +292,15 @@ SELECT * FROM (
 """))
 
 
+TEXTS_OF_AUTHOR_SQL = text_label_sql("full", "t.", text_label_sql("book", "t.", """
+SELECT a.author_id, t.text_id, {full_label} AS titleLabel, {book_label} AS bookLabel,
+  CASE WHEN a.author_q IS NULL OR contains(a.author_q, '.well-known/genid') THEN NULL
+       ELSE regexp_extract(a.author_q, '[^/]*$') END AS author_q_bare,
+  false AS checks, false AS watch, false AS favorites, false AS dislikes
+FROM texts t JOIN authors a ON t.author_id = CAST(a.author_id AS VARCHAR)
+"""))
+
+
 # --- editions ----------------------------------------------------------------
 
 def editions_from_texts(texts: DataFrame) -> DataFrame:

@@ -363,6 +363,85 @@ WHERE CASE WHEN l.interaction_kind IS NOT NULL THEN coalesce(l.cond, false) ELSE
 """
 
 
+def parsed_requests_sql(route: str, require_user: bool = True) -> str:
+    """Reference SQL: deduplicated requests of one route with a parseable JSON-object body ``j``."""
+    user = " AND user_id IS NOT NULL" if require_user else ""
+    return (f"(SELECT request_seq AS seq, request_ts AS ts, user_id, j FROM (SELECT *, TRY_CAST(body AS JSON) AS j FROM "
+            f"(SELECT DISTINCT request_seq, request_ts, route, user_id, body FROM api_requests) "
+            f"WHERE route = '{route}'{user} AND regexp_matches(body, '^\\s*\\{{.*\\}}\\s*$')) "
+            f"WHERE j IS NOT NULL AND json_type(j) = 'OBJECT')")
+
+
+def _jstr(key: str) -> str:
+    return f"json_extract_string(j, '$.{key}')"
+
+
+def _jlong(key: str) -> str:
+    return f"TRY_CAST(json_extract_string(j, '$.{key}') AS BIGINT)"
+
+
+def _jbool(key: str) -> str:
+    return f"CASE json_extract_string(j, '$.{key}') WHEN 'true' THEN true WHEN 'false' THEN false END"
+
+
+APPLY_LIST_REACTIONS_SQL = f"""
+WITH c AS (SELECT seq, ts, user_id,
+    CASE {_jstr('type')} WHEN 'watchlist' THEN 'list_watchlist' WHEN 'like' THEN 'list_like'
+         WHEN 'dislike' THEN 'list_dislike' END AS interaction_kind,
+    {_jlong('list_id')} AS target_id, {_jbool('condition')} AS cond
+  FROM {parsed_requests_sql('/user_list_interaction')}),
+last AS (SELECT interaction_kind, user_id, target_id, arg_max(cond, seq) AS cond, arg_max(ts, seq) AS ts, true AS hit
+         FROM c WHERE interaction_kind IS NOT NULL GROUP BY ALL),
+stored AS (SELECT interaction_kind, user_id, target_id, max(interaction_date) AS d FROM interactions
+           WHERE interaction_kind IN ('list_watchlist', 'list_like', 'list_dislike') AND target_id IS NOT NULL GROUP BY ALL)
+SELECT interaction_kind, user_id, target_id, CASE WHEN l.hit THEN l.ts ELSE s.d END AS interaction_date
+FROM stored s FULL OUTER JOIN last l USING (interaction_kind, user_id, target_id)
+WHERE CASE WHEN l.hit THEN coalesce(l.cond, false) ELSE true END
+"""
+
+APPLY_SOFT_DELETES_SQL = f"""
+WITH c AS (SELECT {_jstr('type')} AS kind, {_jlong('id')} AS id, arg_max({_jbool('state')}, seq) AS state, true AS hit
+           FROM {parsed_requests_sql('/delete_data', False)} GROUP BY ALL)
+SELECT 'author' AS kind, a.author_id AS id, CASE WHEN c.hit THEN NOT c.state ELSE a.author_deleted END AS deleted
+FROM authors a LEFT JOIN c ON c.kind = 'author' AND c.id = a.author_id
+UNION ALL
+SELECT 'text', t.text_id, CASE WHEN c.hit THEN NOT c.state ELSE t.text_deleted END
+FROM texts t LEFT JOIN c ON c.kind = 'text' AND c.id = t.text_id
+"""
+
+ADD_COMMENTS_SQL = f"""
+SELECT seq AS request_seq, (SELECT max(comment_id) FROM comments) + row_number() OVER (ORDER BY seq) AS comment_id,
+  user_id, {_jlong('parent_comment_id')} AS parent_comment_id, {_jstr('type')} AS comment_type,
+  {_jlong('type_id')} AS comment_type_id, {_jstr('comment')} AS comment_content, ts AS comment_created_at
+FROM {parsed_requests_sql('/upload_comment')}
+"""
+
+APPLY_USER_UPDATES_SQL = f"""
+WITH d AS (SELECT seq, user_id, {_jstr('column')} AS col, {_jstr('value')} AS value
+           FROM {parsed_requests_sql('/update_user_data')}),
+r AS (SELECT seq, {_jlong('target_user_id')} AS user_id, 'user_role' AS col, {_jstr('role')} AS value
+      FROM {parsed_requests_sql('/update_user_role', False)}),
+ch AS (SELECT * FROM d WHERE col IN ('user_name', 'user_email') UNION ALL SELECT * FROM r),
+last AS (SELECT user_id, col, arg_max(value, seq) AS value FROM ch GROUP BY ALL)
+SELECT u.user_id,
+  CASE WHEN n.col IS NOT NULL THEN n.value ELSE u.user_name END AS user_name,
+  CASE WHEN e.col IS NOT NULL THEN e.value ELSE u.user_email END AS user_email,
+  CASE WHEN ro.col IS NOT NULL THEN ro.value ELSE u.user_role END AS user_role
+FROM users u LEFT JOIN last n ON n.user_id = u.user_id AND n.col = 'user_name'
+LEFT JOIN last e ON e.user_id = u.user_id AND e.col = 'user_email'
+LEFT JOIN last ro ON ro.user_id = u.user_id AND ro.col = 'user_role'
+"""
+
+ARCHIVE_USERS_SQL = f"""
+WITH r AS (SELECT seq, ts, {_jlong('user_id')} AS uid, {_jstr('user_name')} AS name
+           FROM {parsed_requests_sql('/delete_user', False)}),
+hits AS (SELECT u.user_id, arg_max(r.ts, r.seq) AS archived_at FROM users u
+         JOIN r ON r.uid = u.user_id AND r.name = u.user_name GROUP BY u.user_id)
+SELECT u.user_id, u.user_name, u.user_email, u.user_role, u.user_created, h.archived_at
+FROM users u JOIN hits h USING (user_id)
+"""
+
+
 # --- jobs --------------------------------------------------------------------
 
 def run_request_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:

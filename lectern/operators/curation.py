@@ -140,6 +140,17 @@ def _lang_case_sql(col: str) -> str:
     return f"CASE {col} {whens} END"
 
 
+AUTHOR_LINKS_SQL = f"""
+WITH l AS (SELECT item, url FROM {_WIKILINKS_SQL}
+           UNION ALL SELECT DISTINCT author_q, author_wikipedia FROM authors
+           WHERE author_q IS NOT NULL AND author_wikipedia IS NOT NULL)
+SELECT a.author_id, l.url,
+  CASE WHEN regexp_matches(l.url, '^https://[a-z]') THEN regexp_extract(l.url, '^https://([a-z]+)', 1) END AS lang,
+  {_lang_case_sql("CASE WHEN regexp_matches(l.url, '^https://[a-z]') THEN regexp_extract(l.url, '^https://([a-z]+)', 1) END")} AS language
+FROM l JOIN authors a ON a.author_q = l.item
+"""
+
+
 TEXT_SOURCES_SQL = f"""
 SELECT t.text_id, l.url,
   CASE WHEN regexp_matches(l.url, '^https://[a-z]') THEN regexp_extract(l.url, '^https://([a-z]+)', 1) END AS lang,

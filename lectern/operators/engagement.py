@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lectern.functions.dates import utc_date
 
 from lectern.functions.entity import last_segment
-from lectern.functions.labels import author_label, author_label_sql, text_label
+from lectern.functions.labels import author_label, author_label_sql, text_label, text_label_sql
 from lectern.functions.text import contains_ci, leading_integer
 from lectern.operators.catalogue import viewer_author_watch, with_text_flags
 from lectern.operators.ordering import global_positions, group_positions
@@ -232,6 +232,22 @@ LEFT JOIN users u ON u.user_id = l.user_id
 """
 
 
+LIST_AUTHORS_SQL = author_label_sql("a.", """
+SELECT e.list_id, e.element_id, e.value, e.order_rank, {label} AS label, a.author_birth_year, a.author_death_year,
+       a.author_floruit, false AS watch
+FROM list_elements e JOIN authors a ON a.author_id = e.value
+WHERE e.list_id IN (SELECT list_id FROM lists WHERE list_type = 'authors')
+""")
+
+LIST_MEMBERSHIP_SQL = """
+WITH live AS (SELECT list_id, list_name, list_type FROM lists
+              WHERE user_id = 1 AND list_type = 'texts' AND list_deleted IS NOT TRUE)
+SELECT l.list_id, l.list_name, l.list_type, coalesce(e.element_id, 0) AS element_id, coalesce(e.value, 0) AS value,
+       e.element_id IS NOT NULL AS in_list
+FROM live l LEFT JOIN (SELECT list_id, element_id, value FROM list_elements WHERE value = 1) e USING (list_id)
+"""
+
+
 # --- comments ----------------------------------------------------------------
 
 def comments_with_ratings(comments: DataFrame, interactions: DataFrame, users: DataFrame,
@@ -469,6 +485,18 @@ def profile_comments(comments: DataFrame, texts: DataFrame, authors: DataFrame,
                       "comment_created_at", "target_label", "parent_content")
 
 
+PROFILE_COMMENTS_SQL = text_label_sql("full", "t.", author_label_sql("a.", """
+WITH lab AS (SELECT 'text' AS k, t.text_id AS id, {full_label} AS label FROM texts t
+             UNION ALL SELECT 'author', a.author_id, {label} FROM authors a
+             UNION ALL SELECT 'list', list_id, list_name FROM lists)
+SELECT c.user_id, c.comment_id, c.comment_type, c.comment_type_id, c.comment_content, c.comment_created_at,
+       lab.label AS target_label, p.comment_content AS parent_content
+FROM comments c LEFT JOIN lab ON lab.k = c.comment_type AND lab.id = c.comment_type_id
+LEFT JOIN comments p ON p.comment_id = c.parent_comment_id
+WHERE c.comment_deleted IS NOT TRUE
+"""))
+
+
 def user_profiles(users: DataFrame, interactions: DataFrame, authors: DataFrame, texts: DataFrame,
                   lists: DataFrame, comments: DataFrame) -> DataFrame:
     """One record per user with ten sections, each a sorted array of structs.

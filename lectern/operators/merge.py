@@ -220,6 +220,37 @@ FROM texts t LEFT JOIN r USING (text_id)
 """
 
 
+def merge_texts_sql(profile: str = "deny") -> str:
+    """Reference SQL for merge_texts over the consolidated book extract."""
+    from lectern.operators.consolidate import consolidate_texts_sql
+    pol = {"text_title": "coalesce(b.bookLabel, b.titles)", "text_author_q": "b.authors", "text_type": "b.types",
+           "text_language": "b.languages",
+           "text_original_publication_date": "CASE WHEN contains(b.date, '.well-known/genid') THEN NULL ELSE b.date END",
+           "text_original_publication_year": "b.year", "text_original_publication_month": "b.month",
+           "text_original_publication_day": "b.day"}
+    cols = ", ".join(f"CASE WHEN b.book IS NOT NULL THEN {v} ELSE t.{k} END AS {k}" for k, v in pol.items())
+    return f"""
+WITH c AS ({consolidate_texts_sql(profile)}),
+b AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY book ORDER BY bookLabel DESC NULLS LAST) AS rn FROM c)
+      WHERE rn = 1)
+SELECT t.text_id, {cols} FROM texts t LEFT JOIN b ON b.book = t.text_q
+"""
+
+
+def merge_authors_sql() -> str:
+    """Reference SQL for merge_authors over the consolidated author extract."""
+    from lectern.operators.consolidate import CONSOLIDATE_AUTHORS_SQL
+    cols = []
+    for dst, src in MERGE_AUTHOR_POLICY.items():
+        v = f"coalesce(c.{src}, a.{dst})"
+        if dst in _CLEANED_AFTER_MERGE:
+            v = f"CASE WHEN contains({v}, '.well-known/genid') THEN NULL ELSE {v} END"
+        cols.append(f"CASE WHEN c.author IS NOT NULL AND (a.author_name IS NOT NULL OR c.author_name IS NOT NULL) "
+                    f"THEN {v} ELSE a.{dst} END AS {dst}")
+    return f"WITH c AS ({CONSOLIDATE_AUTHORS_SQL}) SELECT a.author_id, {', '.join(cols)} " \
+           f"FROM authors a LEFT JOIN c ON c.author = a.author_q"
+
+
 # --- jobs --------------------------------------------------------------------
 
 def run_merge_texts(spark: SparkSession, data_dir: str) -> DataFrame:

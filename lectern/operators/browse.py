@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lectern.functions.labels import author_label, text_label
+from lectern.functions.labels import author_label, author_label_sql, text_label
 from lectern.functions.text import contains_ci, split_list
 from lectern.operators.ordering import global_positions
 from lectern.sources.tables import Catalog
@@ -138,6 +138,17 @@ FACET_VALUES_SQL = _facet_sql()
 BROWSE_COUNT_SQL = "SELECT count(*) AS result_length FROM authors"
 
 
+# First page of twenty authors by name, with book counts.
+BROWSE_PAGE_SQL = author_label_sql("a.", """
+WITH p AS (SELECT a.author_id AS id, {label} AS label,
+             row_number() OVER (ORDER BY a.author_name ASC NULLS LAST, a.author_id) AS position
+           FROM authors a QUALIFY position <= 20),
+b AS (SELECT a.author_id, count(*) AS book_cnt FROM authors a JOIN texts t ON t.author_id = CAST(a.author_id AS VARCHAR)
+      GROUP BY a.author_id)
+SELECT p.id, p.position, p.label, coalesce(b.book_cnt, 0) AS book_cnt FROM p LEFT JOIN b ON b.author_id = p.id
+""")
+
+
 # --- jobs --------------------------------------------------------------------
 # The default request is the first page of twenty authors sorted by name.
 

@@ -442,6 +442,48 @@ FROM users u JOIN hits h USING (user_id)
 """
 
 
+APPLY_COMMENT_RATINGS_SQL = f"""
+WITH c AS (SELECT seq, ts, user_id, {_jlong('comment_id')} AS comment_id, {_jstr('type')} AS rating
+           FROM {parsed_requests_sql('/comment_interaction')}),
+last AS (SELECT user_id, comment_id, arg_max(rating, seq) AS rating, arg_max(ts, seq) AS ts, true AS hit FROM c
+         WHERE rating IN ('like', 'dislike', '') AND comment_id IS NOT NULL GROUP BY ALL),
+stored AS (SELECT user_id, target_id AS comment_id,
+             arg_max(CASE interaction_kind WHEN 'comment_like' THEN 'like' ELSE 'dislike' END,
+                     (interaction_date, interaction_id)) AS rating, max(interaction_date) AS d
+           FROM interactions WHERE interaction_kind IN ('comment_like', 'comment_dislike') AND target_id IS NOT NULL
+           GROUP BY ALL)
+SELECT user_id, comment_id, CASE WHEN l.hit THEN l.rating ELSE s.rating END AS rating,
+       CASE WHEN l.hit THEN l.ts ELSE s.d END AS rated_at
+FROM stored s FULL OUTER JOIN last l USING (user_id, comment_id)
+WHERE (CASE WHEN l.hit THEN l.rating ELSE s.rating END) <> ''
+"""
+
+APPLY_COMMENT_EDITS_SQL = f"""
+WITH c AS (SELECT seq, ts, {_jlong('comment_id')} AS comment_id, {_jstr('comment')} AS comment,
+             {_jbool('delete')} AS del FROM {parsed_requests_sql('/update_comment', False)}),
+a AS (SELECT comment_id, arg_max(del, seq) FILTER (WHERE del IS NOT NULL) AS del,
+        bool_or(del IS NOT NULL) AS has_del, arg_max_null(comment, seq) FILTER (WHERE del IS NULL) AS content,
+        bool_or(del IS NULL) AS has_content, arg_max(ts, seq) AS ts
+      FROM c WHERE comment_id IN (SELECT comment_id FROM comments) GROUP BY comment_id)
+SELECT m.comment_id, CASE WHEN a.has_content THEN a.content ELSE m.comment_content END AS comment_content,
+       CASE WHEN a.has_del THEN a.del ELSE m.comment_deleted END AS comment_deleted,
+       coalesce(a.ts, m.comment_edited_at) AS comment_edited_at
+FROM comments m LEFT JOIN a USING (comment_id)
+"""
+
+CREATE_LISTS_SQL = f"""
+WITH r AS (SELECT seq, ts, user_id, {_jstr('list_name')} AS list_name, {_jstr('list_description')} AS list_description,
+             {_jstr('list_type')} AS list_type, TRY_CAST(json_extract(j, '$.elements') AS BIGINT[]) AS els
+           FROM {parsed_requests_sql('/create_list')}),
+f AS (SELECT * FROM r WHERE seq IN (SELECT min(seq) FROM r GROUP BY list_name)
+        AND list_name NOT IN (SELECT list_name FROM lists WHERE list_name IS NOT NULL))
+SELECT list_name, user_id, list_description, list_type, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS list_created,
+       CAST(coalesce(len(els), 0) AS INTEGER) AS elements,
+       (SELECT max(list_id) FROM lists) + row_number() OVER (ORDER BY seq) AS list_id
+FROM f
+"""
+
+
 # --- jobs --------------------------------------------------------------------
 
 def run_request_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -538,8 +538,8 @@ DEFAULT_NOW = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 def age_string(event: Column, now: Column) -> Column:
     """``'<d> days <h> hours ago'``; d is UTC calendar days, h whole hours modulo 24."""
     d = F.datediff(utc_date(now), utc_date(event))
-    secs = now.cast("long") - event.cast("long")
-    h = F.floor(secs / 3600) % 24
+    micros = F.unix_micros(now) - F.unix_micros(event)
+    h = F.floor(micros / 3_600_000_000) % 24
     return F.concat(F.when(d > 0, F.concat(d.cast("string"), F.lit(" days "))).otherwise(F.lit("")),
                     h.cast("long").cast("string"), F.lit(" hours ago"))
 
@@ -593,6 +593,30 @@ def activity_feed(interactions: DataFrame, texts: DataFrame, authors: DataFrame,
     return feed_rows(newest_per_user(ev, n), texts, authors, users, now)
 
 
+def activity_feed_sql(n: int = 10, now: dt.datetime = DEFAULT_NOW) -> str:
+    """Reference SQL for the activity feed of every user."""
+    epoch = int(now.timestamp())
+    day = now.astimezone(dt.timezone.utc).date().isoformat()
+    kinds = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in FEED_TYPES.items())
+    inlist = ", ".join(f"'{k}'" for k in FEED_TYPES)
+    return f"""
+WITH ev AS (SELECT interaction_id, user_id, interaction_kind, CASE interaction_kind {kinds} END AS type, target_id,
+              interaction_date FROM interactions WHERE interaction_kind IN ({inlist}) AND target_id IS NOT NULL),
+top AS (SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY interaction_date DESC, interaction_id DESC)
+                       AS INTEGER) AS rank FROM ev QUALIFY rank <= {n}),
+x AS (SELECT top.*, date_diff('day', CAST(interaction_date AT TIME ZONE 'UTC' AS DATE), DATE '{day}') AS d,
+        CAST(floor(({epoch} - epoch(interaction_date)) / 3600) AS BIGINT) % 24 AS h FROM top)
+SELECT x.user_id, u.user_name, x.type, CASE WHEN x.interaction_kind <> 'author_watch' THEN x.target_id END AS text_id,
+  t.text_title, CASE WHEN x.interaction_kind = 'author_watch' THEN CAST(x.target_id AS VARCHAR) ELSE t.author_id END
+  AS author_id, a.author_name, x.interaction_date AS up_date,
+  CASE WHEN x.d > 0 THEN CAST(x.d AS VARCHAR) || ' days ' ELSE '' END || CAST(x.h AS VARCHAR) || ' hours ago' AS date_diff,
+  x.rank
+FROM x LEFT JOIN texts t ON x.interaction_kind <> 'author_watch' AND t.text_id = x.target_id
+LEFT JOIN authors a ON x.interaction_kind = 'author_watch' AND a.author_id = x.target_id
+LEFT JOIN users u ON u.user_id = x.user_id
+"""
+
+
 def user_roster(users: DataFrame) -> DataFrame:
     """Users that are not deleted accounts or administrators and have a role."""
     keep = ~contains_ci("user_name", "deleted") & F.col("user_role").isNotNull() \

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from lectern.operators import browse as B
 from lectern.operators import catalogue as C
 from lectern.operators import changes as X
 from lectern.operators import curation as U
@@ -16,12 +17,14 @@ from tests.oracle import assert_same
 
 CASES = [
     (C.run_texts_of_author, C.TEXTS_OF_AUTHOR_SQL),
+    (B.run_browse_page, B.BROWSE_PAGE_SQL),
     (E.run_list_authors, E.LIST_AUTHORS_SQL),
     (E.run_list_membership, E.LIST_MEMBERSHIP_SQL),
     (E.run_profile_comments, E.PROFILE_COMMENTS_SQL),
     (M.run_merge_texts, M.merge_texts_sql("deny")),
     (M.run_merge_authors, M.merge_authors_sql()),
     (U.run_author_links, U.AUTHOR_LINKS_SQL),
+    (E.run_activity_feed, E.activity_feed_sql(10, E.DEFAULT_NOW)),
 ]
 
 CHANGE_CASES = [
@@ -31,6 +34,9 @@ CHANGE_CASES = [
     (lambda c, r: X.add_comments(c, r)[0], ["comments", "api_requests"], X.ADD_COMMENTS_SQL),
     (X.apply_user_updates, ["users", "api_requests"], X.APPLY_USER_UPDATES_SQL),
     (lambda u, s, r: X.archive_users(u, s, r)[0], ["users", "user_sessions", "api_requests"], X.ARCHIVE_USERS_SQL),
+    (X.apply_comment_ratings, ["interactions", "api_requests"], X.APPLY_COMMENT_RATINGS_SQL),
+    (X.apply_comment_edits, ["comments", "api_requests"], X.APPLY_COMMENT_EDITS_SQL),
+    (lambda l, e, r: X.create_lists(l, e, r)[0], ["lists", "list_elements", "api_requests"], X.CREATE_LISTS_SQL),
 ]
 
 
@@ -42,7 +48,8 @@ def test_matches_sql(spark, job, sql, folder):
 
 
 @pytest.mark.parametrize("fn,tables,sql", CHANGE_CASES,
-                         ids=["list_reactions", "soft_deletes", "add_comments", "user_updates", "archive_users"])
+                         ids=["list_reactions", "soft_deletes", "add_comments", "user_updates", "archive_users",
+                              "comment_ratings", "comment_edits", "create_lists"])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_changes_match_sql(spark, fn, tables, sql, folder):
     from lectern.sources.tables import Catalog

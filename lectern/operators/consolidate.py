@@ -101,12 +101,13 @@ SELECT author, author_name, birthdate, {_parts_sql('birthdate', 'birth')}, death
 
 
 def consolidate_texts(wikitexts: DataFrame, wikiauthors: DataFrame, profile: str = "deny",
-                      types: list[str] | None = None) -> DataFrame:
+                      types: list[str] | None = None, consolidated_authors: DataFrame | None = None) -> DataFrame:
     """One record per (book, bookLabel) kept by the type profile and the year limit.
 
     A junk date takes the death year of the row's author; only those rows are
     joined to the consolidated authors, so the other rows are not shuffled
-    for the lookup.
+    for the lookup. ``consolidated_authors`` may pass an already stored
+    ``consolidate_authors`` result.
     """
     types = list(PROFILE_TYPES[profile] if types is None else types)
     if profile == "deny":
@@ -118,7 +119,8 @@ def consolidate_texts(wikitexts: DataFrame, wikiauthors: DataFrame, profile: str
     junk = F.coalesce(is_junk_date(F.col("date")), F.lit(False))
     y, m, d = date_parts("date")
     plain = rows.filter(~junk).select("*", y.alias("__y"), m.alias("__m"), d.alias("__d"))
-    deaths = consolidate_authors(wikiauthors).select("author", F.col("death_year").alias("__y"))
+    cons = consolidate_authors(wikiauthors) if consolidated_authors is None else consolidated_authors
+    deaths = cons.select("author", F.col("death_year").alias("__y"))
     junked = rows.filter(junk).join(deaths, "author", "left") \
         .select(*rows.columns, "__y", F.lit(None).cast("int").alias("__m"), F.lit(None).cast("int").alias("__d"))
     parts = plain.unionByName(junked)

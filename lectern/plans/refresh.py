@@ -65,7 +65,8 @@ def catalogue_refresh(authors: DataFrame, texts: DataFrame, wikiauthors: DataFra
     not inserted again.
     """
     cons_authors = write_snapshot(K.consolidate_authors(wikiauthors), "consolidated_authors")
-    cons_texts = write_snapshot(K.consolidate_texts(wikitexts, wikiauthors, profile), "consolidated_texts")
+    cons_texts = write_snapshot(K.consolidate_texts(wikitexts, wikiauthors, profile, consolidated_authors=cons_authors),
+                                "consolidated_texts")
     merged_texts = M.merge_texts(texts, cons_texts)
     merged_authors = M.purge_malformed_authors(M.merge_authors(authors, cons_authors))
     new_authors = write_snapshot(M.insert_new_authors(merged_authors, cons_authors, now), "authors")

@@ -87,6 +87,29 @@ def load_table(spark: SparkSession, data_dir: str, name: str, typed: bool = True
     return reader.parquet(table_path(data_dir, name))
 
 
+def load_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
+              partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
+              partitions: int | None = None) -> DataFrame:
+    """Typed scan of a table in a live database.
+
+    With a numeric ``partition_column`` and its bounds the read is split into
+    ``partitions`` range queries that run in parallel, instead of one query
+    through a single connection. Columns are then cast to the declared schema.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    if partition_column is not None:
+        reader = reader.option("partitionColumn", partition_column).option("lowerBound", lower) \
+            .option("upperBound", upper).option("numPartitions", partitions or 8)
+    df = reader.load()
+    name = table.split(".")[-1].lower()
+    if name in SCHEMAS:
+        from pyspark.sql import functions as F
+        df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
+    return df
+
+
 class Catalog:
     """Lazy access to the tables of one data folder: ``Catalog(spark, d).authors``."""
 

@@ -7,14 +7,14 @@ table is filtered to one user before anything is joined.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lectern.functions.dates import date_parts
 from lectern.functions.entity import ENTITY_PREFIX, bare_id, last_segment, query_form
 from lectern.functions.labels import (author_label, author_label_sql, edition_label, text_label,
                                       text_label_sql)
-from lectern.functions.text import leading_integer, split_list, to_long
+from lectern.functions.text import split_list, to_long
 from lectern.operators.linking import author_key, text_author_keys
 from lectern.sources.tables import TEXT_KINDS, Catalog
 

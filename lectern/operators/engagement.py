@@ -18,6 +18,7 @@ from lectern.functions.entity import last_segment
 from lectern.functions.labels import author_label, author_label_sql, text_label, text_label_sql
 from lectern.functions.text import contains_ci, leading_integer
 from lectern.operators.catalogue import viewer_author_watch, with_text_flags
+from lectern.operators.joins import split_hot_join
 from lectern.operators.ordering import global_positions, group_positions
 from lectern.session import cut_lineage
 from lectern.sources.tables import COMMENT_KINDS, LIST_KINDS, TEXT_KINDS, Catalog
@@ -266,7 +267,7 @@ def comments_with_ratings(comments: DataFrame, interactions: DataFrame, users: D
             F.max(F.col("interaction_kind") == "comment_dislike").alias("__d"))
     text_owner = texts.select(F.lit("text").alias("comment_type"), F.col("text_id").alias("comment_type_id"),
                               F.col("author_id").alias("author_id"))
-    c = comments.join(users.select("user_id", "user_name"), "user_id")
+    c = split_hot_join(comments, users.select("user_id", "user_name"), "user_id", "inner")
     out = (c.join(ratings, "comment_id", "left").join(viewer, "comment_id", "left")
            .join(text_owner, ["comment_type", "comment_type_id"], "left"))
     out = out.select(
@@ -417,7 +418,7 @@ def profile_texts(interactions: DataFrame, texts: DataFrame) -> DataFrame:
         "interaction_id", "user_id", F.col("interaction_kind").alias("section"),
         F.col("target_id").alias("text_id"), "interaction_date")
     t = texts.select("text_id", last_segment("text_q").alias("text_q_bare"), "author_id", "text_title")
-    out = marks.join(t, "text_id", "left")
+    out = split_hot_join(marks, t, "text_id", "left")
     return out.select(
         "interaction_id", "user_id", "section", "text_id", "text_q_bare", "author_id",
         F.when(F.col("section").isin("watch", "checks"), F.col("text_title")).alias("text_title"),

@@ -234,8 +234,8 @@ def staged_country_sets(wikiauthors: DataFrame) -> DataFrame:
 def authors_by_citizenship(authors: DataFrame, wikiauthors: DataFrame) -> DataFrame:
     """Catalogued authors per (unsplit) staged country set; null is a group."""
     sets = staged_country_sets(wikiauthors).withColumnRenamed("author", "author_q")
-    return authors.select("author_q").join(sets, "author_q", "left") \
-        .groupBy("country").agg(F.count(F.lit(1)).alias("authors"))
+    per_q = authors.groupBy("author_q").agg(F.count(F.lit(1)).alias("n"))
+    return per_q.join(sets, "author_q", "left").groupBy("country").agg(F.sum("n").cast("long").alias("authors"))
 
 
 _COUNTRY_SETS_SQL = """(SELECT author, string_agg(DISTINCT country, ', ' ORDER BY country) AS country
@@ -251,8 +251,8 @@ GROUP BY 1
 def texts_by_author_country(texts: DataFrame, wikiauthors: DataFrame) -> DataFrame:
     """Catalogued texts per staged country set of their author entity."""
     sets = staged_country_sets(wikiauthors).withColumnRenamed("author", "text_author_q")
-    return texts.select("text_author_q").join(sets, "text_author_q", "left") \
-        .groupBy("country").agg(F.count(F.lit(1)).alias("texts"))
+    per_q = texts.groupBy("text_author_q").agg(F.count(F.lit(1)).alias("n"))
+    return per_q.join(sets, "text_author_q", "left").groupBy("country").agg(F.sum("n").cast("long").alias("texts"))
 
 
 TEXTS_BY_AUTHOR_COUNTRY_SQL = f"""

@@ -119,3 +119,16 @@ def test_sign_ups_equal_sequential_model(spark, requests):
         accepted.append(i)
     got = [r.request_seq for r in X.register_users(users, reqs).orderBy("request_seq").collect()]
     assert got == accepted
+
+
+@SLOW
+@given(st.lists(st.sampled_from([1, 1, 1, 2, 3, None, 5]), max_size=40), st.sampled_from(["inner", "left"]),
+       st.integers(1, 3))
+def test_split_hot_join_equals_plain_join(spark, keys, how, hot):
+    from lectern.operators.joins import split_hot_join
+    fact = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "fid long, k long")
+    dim = spark.createDataFrame([(1, "a"), (2, "b"), (4, "d")], "k long, v string")
+    got = sorted(map(tuple, split_hot_join(fact, dim, "k", how, hot).select("fid", "k", "v").collect()),
+                 key=repr)
+    expect = sorted(map(tuple, fact.join(dim, "k", how).select("fid", "k", "v").collect()), key=repr)
+    assert got == expect

@@ -175,8 +175,8 @@ def list_texts(lists: DataFrame, elements: DataFrame, texts: DataFrame, interact
     items = _elements_of(lists, elements, "texts")
     t = texts.select(F.col("text_id").alias("value"), text_label("full").alias("label"),
                      leading_integer("author_id").alias("first_author_id"))
-    out = items.join(t, "value").select("list_id", "element_id", "value", "order_rank", "label",
-                                        "first_author_id")
+    out = split_hot_join(items, t, "value", "inner").select("list_id", "element_id", "value", "order_rank", "label",
+                                                           "first_author_id")
     return with_text_flags(out, interactions, user_id, on="value")
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern.functions.text import first_segment, split_list
+from lectern.operators.joins import split_hot_join
 
 LINKS = ("exact", "first", "any")
 
@@ -45,7 +46,8 @@ def linked_pairs(texts: DataFrame, authors: DataFrame, link: str = "exact",
     """Inner join of texts to the authors they refer to under ``link``.
 
     ``text_cols`` (default ``text_id``) must not include ``author_id``; the
-    result's ``author_id`` is the author's long id.
+    result's ``author_id`` is the author's long id. The most frequent author
+    keys are joined by broadcast, so a hot author does not load one task.
     """
     tcols = text_cols or ["text_id"]
     acols = author_cols or ["author_id"]
@@ -53,4 +55,4 @@ def linked_pairs(texts: DataFrame, authors: DataFrame, link: str = "exact",
         acols = ["author_id", *acols]
     t = text_author_keys(texts.select(*tcols, "author_id"), link).drop("author_id")
     a = author_key(authors.select(*acols))
-    return t.join(a, "link_key").drop("link_key")
+    return split_hot_join(t, a, "link_key", "inner").drop("link_key")

@@ -498,11 +498,17 @@ WHERE c.comment_deleted IS NOT TRUE
 """))
 
 
+def _nonempty(arr: Column) -> Column:
+    return F.when(F.size(arr) > 0, arr)
+
+
 def user_profiles(users: DataFrame, interactions: DataFrame, authors: DataFrame, texts: DataFrame,
                   lists: DataFrame, comments: DataFrame) -> DataFrame:
     """One record per user with ten sections, each a sorted array of structs.
 
-    Sections are aggregated per user separately and joined on the user id.
+    Each family of sections (watched authors, the four text sections, the
+    four list sections, comments) is one aggregation per user, joined on the
+    user id.
     """
     out = users.select("user_id", "user_name")
     pa = profile_authors(interactions, authors).groupBy("user_id").agg(
@@ -510,17 +516,15 @@ def user_profiles(users: DataFrame, interactions: DataFrame, authors: DataFrame,
         .alias("watched_authors"))
     out = out.join(pa, "user_id", "left")
     pt = profile_texts(interactions, texts)
-    for kind in TEXT_KINDS:
-        sec = pt.filter(F.col("section") == kind).groupBy("user_id").agg(
-            F.array_sort(F.collect_list(F.struct("text_id", "interaction_id", "text_q_bare", "author_id",
-                                                 "text_title", "check_date"))).alias(f"texts_{kind}"))
-        out = out.join(sec, "user_id", "left")
+    text_item = F.struct("text_id", "interaction_id", "text_q_bare", "author_id", "text_title", "check_date")
+    out = out.join(pt.groupBy("user_id").agg(*[
+        _nonempty(F.array_sort(F.collect_list(F.when(F.col("section") == kind, text_item)))).alias(f"texts_{kind}")
+        for kind in TEXT_KINDS]), "user_id", "left")
     pl = profile_lists(lists, interactions, users)
-    for sec_name in ["own", "watchlist", "like", "dislike"]:
-        sec = pl.filter(F.col("section") == sec_name).groupBy("user_id").agg(
-            F.array_sort(F.collect_list(F.struct("list_id", "list_name", "list_type", "owner_id", "owner_name")))
-            .alias(f"lists_{sec_name}"))
-        out = out.join(sec, "user_id", "left")
+    list_item = F.struct("list_id", "list_name", "list_type", "owner_id", "owner_name")
+    out = out.join(pl.groupBy("user_id").agg(*[
+        _nonempty(F.array_sort(F.collect_list(F.when(F.col("section") == sec, list_item)))).alias(f"lists_{sec}")
+        for sec in ["own", "watchlist", "like", "dislike"]]), "user_id", "left")
     pc = profile_comments(comments, texts, authors, lists).groupBy("user_id").agg(
         F.array_sort(F.collect_list(F.struct("comment_id", "comment_type", "comment_type_id", "comment_content",
                                              "comment_created_at", "target_label", "parent_content")))

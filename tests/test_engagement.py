@@ -110,3 +110,26 @@ def test_reader_counts_close_to_exact(spark, sf_mid):
     for tid, v in est.items():
         e = exact.get(tid, 0)
         assert (v == 0) if e == 0 else abs(v - e) <= 0.1 * e
+
+
+def test_user_profile_sections_round_trip(spark, sf_small):
+    from lectern.sources.tables import Catalog
+    c = Catalog(spark, sf_small)
+    prof = {r.user_id: r for r in E.user_profiles(c.users, c.interactions, c.authors, c.texts, c.lists,
+                                                   c.comments).collect()}
+    assert len(prof) == c.users.count()
+    texts = E.profile_texts(c.interactions, c.texts).collect()
+    for kind in ("checks", "watch", "favorites", "dislikes"):
+        expect = {}
+        for r in texts:
+            if r.section == kind and r.user_id in prof:
+                expect.setdefault(r.user_id, set()).add(r.interaction_id)
+        got = {u: {x.interaction_id for x in getattr(p, f"texts_{kind}")}
+               for u, p in prof.items() if getattr(p, f"texts_{kind}") is not None}
+        assert got == expect
+    lists = E.profile_lists(c.lists, c.interactions, c.users).collect()
+    own = {}
+    for r in lists:
+        if r.section == "own" and r.user_id in prof:
+            own.setdefault(r.user_id, set()).add(r.list_id)
+    assert {u: {x.list_id for x in p.lists_own} for u, p in prof.items() if p.lists_own is not None} == own

@@ -17,7 +17,9 @@ def change_batch_apply(c: Catalog) -> dict[str, DataFrame]:
     Requests whose user and session hash match no issued session are set
     aside first. Marks of all kinds are rebuilt from their three appliers;
     users are updated, then sign-ups are appended, then deletions archive
-    users and their sessions.
+    users and their sessions. Generated ids are checkpointed inside the
+    steps that assign them, so only the valid requests, which every step
+    reads, and the final tables are written.
     """
     valid, rejected = X.valid_changes(c.api_requests, c.user_sessions)
     rejected = write_snapshot(rejected, "api_requests_rejected")
@@ -37,21 +39,18 @@ def change_batch_apply(c: Catalog) -> dict[str, DataFrame]:
     out["texts"] = write_snapshot(texts, "texts")
 
     _, lists, elements = X.create_lists(c.lists, c.list_elements, reqs)
-    lists = write_snapshot(lists, "lists_created")
-    elements = write_snapshot(elements, "list_elements_created")
     _, elements, lists = X.apply_list_edits(lists, elements, reqs)
     out["lists"] = write_snapshot(lists, "lists")
     out["list_elements"] = write_snapshot(elements, "list_elements")
 
     _, comments = X.add_comments(c.comments, reqs)
-    comments = write_snapshot(comments, "comments_added")
     out["comments"] = write_snapshot(X.apply_comment_edits(comments, reqs), "comments")
 
-    users = write_snapshot(X.apply_user_updates(c.users, reqs), "users_updated")
+    users = X.apply_user_updates(c.users, reqs)
     new = X.register_users(users, reqs).select(
         "user_id", "user_name", "user_email", "user_role", "user_created",
         F.lit(None).cast("binary").alias("hashed_password"))
-    users = write_snapshot(users.unionByName(new), "users_registered")
+    users = users.unionByName(new)
     _, archive, users, sessions = X.archive_users(users, c.user_sessions, reqs)
     out["deleted_users"] = write_snapshot(archive, "deleted_users")
     out["users"] = write_snapshot(users, "users")

@@ -82,6 +82,24 @@ def backfill_titles_by_language(texts: DataFrame, authors: DataFrame, wikilabels
                       for c in texts.columns])
 
 
+def _code_case_sql(col: str) -> str:
+    whens = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in LANGUAGE_CODES.items())
+    return f"CASE {col} {whens} END"
+
+
+# Missing titles filled from a label in the text's first language, else the author's.
+BACKFILL_TITLES_BY_LANGUAGE_SQL = f"""
+WITH k AS (SELECT t.text_id, t.text_q, {_code_case_sql("split_part(t.text_language, ', ', 1)")} AS l1,
+             {_code_case_sql("split_part(a.author_name_language, ', ', 1)")} AS l2
+           FROM texts t LEFT JOIN authors a ON t.author_id = CAST(a.author_id AS VARCHAR)
+           WHERE t.text_title IS NULL AND t.text_q IS NOT NULL),
+b AS (SELECT k.text_id, coalesce(max(w.elementLabel) FILTER (WHERE w.lang = k.l1),
+                                 max(w.elementLabel) FILTER (WHERE w.lang = k.l2)) AS label
+      FROM k JOIN wikilabels w ON w.element = k.text_q AND w.elementLabel IS NOT NULL GROUP BY k.text_id)
+SELECT t.text_id, coalesce(t.text_title, b.label) AS text_title FROM texts t LEFT JOIN b USING (text_id)
+"""
+
+
 def unlabelled_entities(texts: DataFrame, wikilabels: DataFrame, prefix: str = ENTITY_PREFIX) -> DataFrame:
     """`` wd:Q… `` work list of catalogued text entities without any label row."""
     q = texts.filter(F.col("text_q").startswith(prefix)).select("text_q").distinct()

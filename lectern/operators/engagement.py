@@ -392,6 +392,27 @@ def comment_page(comments: DataFrame, interactions: DataFrame, users: DataFrame,
     return global_positions(out, [F.col("path").asc(), F.col("comment_id").asc()], "position")
 
 
+# The comment section of text 1 for the anonymous viewer, in display order.
+COMMENT_PAGE_SQL = f"""
+WITH RECURSIVE m AS (SELECT * FROM comments WHERE comment_type = 'text' AND comment_type_id = 1),
+r AS (SELECT m.*, CAST(row_number() OVER (
+        PARTITION BY parent_comment_id IS NULL, parent_comment_id, comment_type, comment_type_id
+        ORDER BY comment_created_at DESC, comment_id DESC) AS INTEGER) AS rk FROM m),
+t AS (SELECT comment_id, comment_type, comment_type_id, 0 AS depth, [rk] AS path FROM r WHERE parent_comment_id IS NULL
+      UNION ALL
+      SELECT c.comment_id, c.comment_type, c.comment_type_id, t.depth + 1, list_append(t.path, c.rk)
+      FROM r c JOIN t ON c.parent_comment_id = t.comment_id),
+x AS (SELECT m.comment_id, u.user_name, m.comment_content,
+        (SELECT count(*) FROM interactions i WHERE i.target_id = m.comment_id AND i.interaction_kind = 'comment_like')
+          AS likes,
+        (SELECT count(*) FROM interactions i WHERE i.target_id = m.comment_id AND i.interaction_kind = 'comment_dislike')
+          AS dislikes,
+        CAST(NULL AS VARCHAR) AS user_interaction, CAST(t.depth AS INTEGER) AS depth, t.path
+      FROM m JOIN users u ON u.user_id = m.user_id JOIN t USING (comment_id))
+SELECT *, row_number() OVER (ORDER BY path, comment_id) AS position FROM x
+"""
+
+
 # --- profiles ----------------------------------------------------------------
 
 def profile_authors(interactions: DataFrame, authors: DataFrame) -> DataFrame:

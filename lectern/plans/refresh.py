@@ -123,6 +123,50 @@ FROM texts
 """
 
 
+def _new_authors_sql() -> str:
+    frags = " OR ".join(f"contains(lower(c.author), '{f.lower()}')" for f in M.MALFORMED_FRAGMENTS)
+    return f"""
+WITH c AS ({K.CONSOLIDATE_AUTHORS_SQL}),
+n AS (SELECT c.* FROM c WHERE starts_with(c.author, '{M.ENTITY_PREFIX}') AND NOT ({frags})
+        AND c.author NOT IN (SELECT author_q FROM authors WHERE author_q IS NOT NULL))
+SELECT (SELECT max(author_id) FROM authors) + row_number() OVER (ORDER BY author) AS author_id, author AS author_q,
+  author_name, birth_year AS author_birth_year, death_year AS author_death_year, countries AS author_nationality,
+  occupations AS author_positions, TIMESTAMPTZ '{DEFAULT_NOW.isoformat()}' AS author_added_date,
+  birthdate AS author_birth_date, birth_month AS author_birth_month, birth_day AS author_birth_day,
+  deathdate AS author_death_date, death_month AS author_death_month, death_day AS author_death_day,
+  birthplace_label AS author_birth_city, deathplace_label AS author_death_city, languages AS author_name_language,
+  floruit AS author_floruit
+FROM n"""
+
+
+# New authors with ids in entity-id order above the current maximum.
+INSERT_NEW_AUTHORS_SQL = _new_authors_sql()
+
+# The authors table followed by the new authors, as (id, entity id, date added).
+APPEND_WITH_IDS_SQL = f"""
+SELECT author_id, author_q, author_added_date FROM authors
+UNION ALL
+SELECT author_id, author_q, author_added_date FROM ({INSERT_NEW_AUTHORS_SQL})
+"""
+
+# New books (greatest label per book) with ids in entity-id order above the current maximum.
+INSERT_NEW_TEXTS_SQL = f"""
+WITH c AS ({K.consolidate_texts_sql("deny")}),
+b AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY book ORDER BY bookLabel DESC NULLS LAST) AS rn FROM c)
+      WHERE rn = 1 AND book NOT IN (SELECT text_q FROM texts WHERE text_q IS NOT NULL))
+SELECT (SELECT max(text_id) FROM texts) + row_number() OVER (ORDER BY book) AS text_id, book AS text_q,
+  coalesce(titles, bookLabel) AS text_title, authors AS text_author_q, types AS text_type, languages AS text_language,
+  year AS text_original_publication_year, CAST(NULL AS VARCHAR) AS author_id,
+  TIMESTAMPTZ '{DEFAULT_NOW.isoformat()}' AS text_added_date, date AS text_original_publication_date,
+  month AS text_original_publication_month, day AS text_original_publication_day
+FROM b
+"""
+
+# Texts without translations, missing titles filled from labels (English first).
+TITLE_BACKFILL_REFRESH_SQL = U.BACKFILL_TITLES_SQL.replace(
+    "FROM texts t", "FROM (SELECT * FROM texts WHERE text_type IS DISTINCT FROM 'translation') t")
+
+
 # --- jobs --------------------------------------------------------------------
 
 def run_author_bookcount_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

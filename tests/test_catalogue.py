@@ -134,3 +134,47 @@ def test_cover_density_examples(spark):
     # covers of "b a x a b": [b a], [a b] -> 0.1 + 0.1
     assert got[3] == pytest.approx(0.2)
     assert 4 not in got
+
+
+def _brute_cover_score(doc: str, terms: list[str]) -> float:
+    import re
+    toks = re.findall(r"[^\W_]+", doc.lower())
+    score = 0.0
+    for q in range(len(toks)):
+        if toks[q] not in terms:
+            continue
+        seen = {}
+        for p in range(q, -1, -1):
+            if toks[p] in terms and toks[p] not in seen:
+                seen[toks[p]] = p
+            if len(seen) == len(terms):
+                break
+        if len(seen) < len(terms):
+            continue
+        p = min(seen.values())
+        span = toks[p:q + 1]
+        # minimal on the right: q's term must not occur again inside the span
+        if toks[q] in span[:-1]:
+            continue
+        score += 0.1 / (1 + sum(1 for t in span if t not in terms))
+    return score
+
+
+@pytest.mark.parametrize("kind,query", [("texts", "songs"), ("texts", "the of"), ("authors", "ar ka"),
+                                        ("authors", "poet")])
+def test_search_ranked_matches_brute_force(spark, sf_small, kind, query):
+    from lectern.sources.tables import Catalog
+    c = Catalog(spark, sf_small)
+    df = c.texts if kind == "texts" else c.authors
+    fields = S.TEXT_RANK_FIELDS if kind == "texts" else S.AUTHOR_RANK_FIELDS
+    id_col = "text_id" if kind == "texts" else "author_id"
+    words = [w.lower() for w in query.split(" ") if w]
+    terms = S.query_terms(query)
+    expect = {}
+    for r in df.select(id_col, *fields).collect():
+        vals = [r[f] for f in fields]
+        if all(any(v is not None and w in v.lower() for v in vals) for w in words):
+            expect[r[id_col]] = _brute_cover_score(" ".join(v for v in vals if v is not None), terms)
+    got = {r.id: r.score for r in S.search_ranked(df, kind, query).collect()}
+    assert set(got) == set(expect) and expect
+    assert all(abs(got[k] - v) < 1e-9 for k, v in expect.items())

@@ -12,6 +12,7 @@ from lectern.operators import changes as X
 from lectern.operators import curation as U
 from lectern.operators import engagement as E
 from lectern.operators import merge as M
+from lectern.plans import refresh as P
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
@@ -25,6 +26,12 @@ CASES = [
     (M.run_merge_authors, M.merge_authors_sql()),
     (U.run_author_links, U.AUTHOR_LINKS_SQL),
     (E.run_activity_feed, E.activity_feed_sql(10, E.DEFAULT_NOW)),
+    (E.run_comment_page, E.COMMENT_PAGE_SQL),
+    (U.run_backfill_titles_by_language, U.BACKFILL_TITLES_BY_LANGUAGE_SQL),
+    (P.run_title_backfill_refresh, P.TITLE_BACKFILL_REFRESH_SQL),
+    (P.run_insert_new_authors, P.INSERT_NEW_AUTHORS_SQL),
+    (P.run_insert_new_texts, P.INSERT_NEW_TEXTS_SQL),
+    (P.run_append_with_ids, P.APPEND_WITH_IDS_SQL),
 ]
 
 CHANGE_CASES = [

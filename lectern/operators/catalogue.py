@@ -15,6 +15,7 @@ from lectern.functions.entity import ENTITY_PREFIX, bare_id, last_segment, query
 from lectern.functions.labels import (author_label, author_label_sql, edition_label, text_label,
                                       text_label_sql)
 from lectern.functions.text import split_list, to_long
+from lectern.operators.joins import split_hot_join
 from lectern.operators.linking import author_key, text_author_keys
 from lectern.sources.tables import TEXT_KINDS, Catalog
 
@@ -168,11 +169,9 @@ def author_detail(authors: DataFrame, interactions: DataFrame, user_id: int = 0,
 
 def text_detail(texts: DataFrame, interactions: DataFrame, user_id: int = 0) -> DataFrame:
     """Text pages with the viewer's four interaction flags."""
-    base = texts.select("text_id", text_label("full").alias("label"),
-                        *[F.col(c).alias(f"__t_{c}") for c in texts.columns if c != "text_id"])
-    out = with_text_flags(base, interactions, user_id)
-    return out.select("text_id", "label", *TEXT_KINDS,
-                      *[F.col(f"__t_{c}").alias(c) for c in texts.columns if c != "text_id"])
+    rest = [c for c in texts.columns if c != "text_id"]
+    base = texts.select("text_id", text_label("full").alias("label"), *rest)
+    return with_text_flags(base, interactions, user_id).select("text_id", "label", *TEXT_KINDS, *rest)
 
 
 def _flags_sql(user_id: int) -> str:
@@ -191,12 +190,11 @@ FROM texts t LEFT JOIN {_flags_sql(0)} f USING (text_id)
 AUTHOR_DETAIL_SQL = author_label_sql("", "SELECT author_id, {label} AS label, false AS author_watch FROM authors")
 
 
-def _linked(texts: DataFrame, authors_ids: DataFrame, link: str) -> DataFrame:
-    """Texts joined to the ids in ``authors_ids`` (a frame with ``author_id``)."""
-    t = text_author_keys(texts.withColumnRenamed("author_id", "__text_author_ids")
-                         .withColumn("author_id", F.col("__text_author_ids")), link).drop("author_id")
-    a = author_key(authors_ids.select("author_id").distinct())
-    return t.join(a, "link_key").drop("link_key")
+def _linked(texts: DataFrame, author_ids: DataFrame, link: str) -> DataFrame:
+    """Texts joined to the ids in ``author_ids`` (a frame with ``author_id``) under ``link``."""
+    t = text_author_keys(texts, link).drop("author_id")
+    a = author_key(author_ids.select("author_id").distinct())
+    return split_hot_join(t, a, "link_key", "inner").drop("link_key")
 
 
 def texts_of_author(texts: DataFrame, authors: DataFrame, interactions: DataFrame,

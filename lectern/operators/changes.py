@@ -484,6 +484,29 @@ FROM f
 """
 
 
+# Sign-ups replayed one at a time with a recursive query carrying the names and emails taken so far.
+REGISTER_USERS_SQL = f"""
+WITH RECURSIVE r AS (
+  SELECT row_number() OVER (ORDER BY seq) AS i, seq, ts, lower({_jstr('user_name')}) AS n,
+         lower({_jstr('user_email')}) AS e
+  FROM {parsed_requests_sql('/create_user', False)}
+  WHERE {_jstr('user_name')} IS NOT NULL AND {_jstr('user_email')} IS NOT NULL),
+s(i, names, emails, ok) AS (
+  SELECT 0, (SELECT list(user_name) FROM users), (SELECT list(user_email) FROM users), false
+  UNION ALL
+  SELECT r.i,
+    CASE WHEN list_contains(s.names, r.n) OR list_contains(s.emails, r.e) THEN s.names
+         ELSE list_append(s.names, r.n) END,
+    CASE WHEN list_contains(s.names, r.n) OR list_contains(s.emails, r.e) THEN s.emails
+         ELSE list_append(s.emails, r.e) END,
+    NOT (list_contains(s.names, r.n) OR list_contains(s.emails, r.e))
+  FROM s JOIN r ON r.i = s.i + 1)
+SELECT r.seq AS request_seq, (SELECT max(user_id) FROM users) + row_number() OVER (ORDER BY r.seq) AS user_id,
+       r.n AS user_name, r.e AS user_email, 'basic' AS user_role, CAST(r.ts AT TIME ZONE 'UTC' AS DATE) AS user_created
+FROM s JOIN r USING (i) WHERE s.ok
+"""
+
+
 # --- jobs --------------------------------------------------------------------
 
 def run_request_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:

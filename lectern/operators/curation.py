@@ -227,6 +227,31 @@ def author_dimension(authors: DataFrame, wikiauthors: DataFrame) -> DataFrame:
                       "gender", "language")
 
 
+# Dimension column and the attribute table it comes from, for the long form.
+DIMENSION_ATTRIBUTES = [("pob", "birth"), ("sob", "birth"), ("deathplace", "death"),
+                        ("deathplacecountry", "death"), ("occupation", "occupation"), ("gender", "gender"),
+                        ("language", "language")]
+
+
+def author_attributes(authors: DataFrame, wikiauthors: DataFrame) -> DataFrame:
+    """The author dimension in long form: (author_id, author, attribute, value).
+
+    One row per covered author and distinct non-null attribute value, so the
+    size grows with the sum of the attribute counts instead of their product.
+    The distinct values of every column of ``author_dimension`` for an author
+    are exactly its rows here.
+    """
+    p = dimension_parts(authors, wikiauthors)
+    ids = p["birth"].select("author_id", "author").distinct()
+    out = None
+    for col, part in DIMENSION_ATTRIBUTES:
+        src = p[part] if part == "birth" else ids.join(p[part], "author")
+        rows = src.filter(F.col(col).isNotNull()).select(
+            "author_id", "author", F.lit(col).alias("attribute"), F.col(col).alias("value"))
+        out = rows if out is None else out.unionByName(rows)
+    return out.distinct()
+
+
 AUTHOR_DIMENSION_SQL = """
 SELECT a.author_id, a.author_q AS author, b.pob, b.sob, d.deathplace, d.deathplacecountry, o.occupation,
        g.gender, l.language
@@ -424,3 +449,14 @@ def dimension_summary(dim: DataFrame) -> DataFrame:
     return dim.groupBy("author_id").agg(F.count(F.lit(1)).alias("n"), F.countDistinct("pob").alias("pobs"),
                                         F.countDistinct("occupation").alias("occs"),
                                         F.countDistinct("language").alias("langs"))
+
+
+AUTHOR_ATTRIBUTES_SQL = """
+SELECT DISTINCT author_id, author, attribute, value FROM (""" + AUTHOR_DIMENSION_SQL + """)
+UNPIVOT (value FOR attribute IN (pob, sob, deathplace, deathplacecountry, occupation, gender, language))
+"""
+
+
+def run_author_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Catalog(spark, data_dir)
+    return author_attributes(c.authors, c.wikiauthors)

@@ -68,3 +68,7 @@ def test_renumber_matches_sql(spark, odd_dir):
 def test_author_dimension_summary_matches_sql(spark, sf_small):
     d = sf_small
     assert_same(U.dimension_summary(U.run_author_dimension(spark, d)), d, U.AUTHOR_DIMENSION_SUMMARY_SQL)
+
+
+def test_author_attributes_match_dimension(spark, sf_small):
+    assert_same(U.run_author_attributes(spark, sf_small), sf_small, U.AUTHOR_ATTRIBUTES_SQL)

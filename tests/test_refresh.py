@@ -69,3 +69,17 @@ def test_derived_refresh_keeps_versions_and_reads_newest(spark, sf_small):
     versions = version_paths(spark, "author_bookcount")
     assert len(versions) >= 2 and versions == sorted(versions)
     assert read_current(spark, "author_bookcount").count() == first
+
+
+def test_interactions_by_kind_prune_and_agree(spark, sf_small):
+    from lectern.operators import engagement as E
+    from lectern.plans.layout import read_interactions_by_kind, write_interactions_by_kind
+    c = Catalog(spark, sf_small)
+    path = write_interactions_by_kind(c.interactions)
+    by_kind = read_interactions_by_kind(spark, path)
+    assert by_kind.count() == c.interactions.count()
+    plan = E.user_list_flags(by_kind)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [interaction_kind" in plan and "list_watchlist" in plan
+    a = sorted(map(tuple, E.interaction_counts(c.texts, by_kind).collect()))
+    b = sorted(map(tuple, E.interaction_counts(c.texts, c.interactions).collect()))
+    assert a == b

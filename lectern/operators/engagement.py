@@ -321,7 +321,9 @@ def comment_threads(comments: DataFrame) -> DataFrame:
     log2(depth) rounds whatever the depth. A chain that meets a missing
     parent or a reply on another target is invalid, and a chain still
     unresolved once the jump length exceeds the row count is a cycle. Each
-    round is checkpointed so the plan does not grow.
+    round is checkpointed so the plan does not grow. In late rounds many
+    comments jump to the root of a large thread; that key's shuffle partition
+    is split by AQE's skew-join handling rather than by a per-round top-k.
     """
     ranked = sibling_ranks(comments)
     nodes = ranked.select("comment_id", "parent_comment_id", "comment_type", "comment_type_id", "sibling_rank")
@@ -347,7 +349,7 @@ def comment_threads(comments: DataFrame) -> DataFrame:
         anc = state.select(F.col("comment_id").alias("jump"), F.col("jump").alias("__aj"),
                            F.col("root_id").alias("__ar"), F.col("depth").alias("__ad"),
                            F.col("path").alias("__ap"), F.col("ok").alias("__aok"))
-        moved = split_hot_join(pending, anc, "jump", "left").select(
+        moved = pending.join(anc, "jump", "left").select(
             "comment_id", "comment_type", "comment_type_id",
             F.col("__aj").alias("jump"), F.col("__ar").alias("root_id"),
             (F.col("depth") + F.col("__ad")).alias("depth"),

@@ -132,3 +132,28 @@ def test_split_hot_join_equals_plain_join(spark, keys, how, hot):
                  key=repr)
     expect = sorted(map(tuple, fact.join(dim, "k", how).select("fid", "k", "v").collect()), key=repr)
     assert got == expect
+
+
+def _run_at(spark, parts, fn):
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+        return sorted(map(repr, fn().collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_more_results_do_not_depend_on_partitioning(spark, sf_small):
+    from lectern.operators import browse as B
+    from lectern.operators import engagement as E
+    c = Catalog(spark, sf_small)
+    jobs = {
+        "comments_with_ratings": lambda: E.comments_with_ratings(c.comments.repartition(5), c.interactions, c.users,
+                                                                 c.texts, 0),
+        "comment_threads": lambda: E.comment_threads(c.comments.repartition(3)),
+        "facet_values": lambda: B.facet_values(c.authors.repartition(4), c.texts),
+        "list_edits": lambda: X.apply_list_edits(c.lists, c.list_elements.repartition(6), c.api_requests)[0],
+        "register_users": lambda: X.register_users(c.users, c.api_requests.repartition(7)),
+    }
+    for name, fn in jobs.items():
+        assert _run_at(spark, 1, fn) == _run_at(spark, 8, fn), name

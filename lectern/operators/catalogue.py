@@ -1,6 +1,6 @@
 """Catalogue projections, views and detail pages.
 
-Lookups that the web pages made for one id are operators over all ids here;
+Pages show one author or text; the operators here serve all ids at once;
 a viewer's flags come from that viewer's marks only, so the interaction
 table is filtered to one user before anything is joined.
 """

@@ -1,7 +1,7 @@
 """Apply batches of user change requests to snapshots of the community tables.
 
-The site applied one request at a time. Here a whole batch is applied at
-once, with a result equal to applying the requests one by one in
+Requests arrive one at a time; here a whole batch is applied at once,
+with a result equal to applying the requests one by one in
 ``request_seq`` order: for each key only its last change matters
 (``max_by(change, seq)``), and order-dependent rules (removals, name clashes)
 compare sequence numbers instead of replaying the batch.
@@ -341,7 +341,7 @@ WHERE r.route = '/create_user'
    OR EXISTS (SELECT 1 FROM user_sessions s WHERE s.user_id = r.user_id AND s.hash = r.hash)
 """
 
-# Reference state of marks: last stored date per mark plus the last change per mark, in SQL.
+# Marks after the batch, in SQL: last stored date per mark combined with the last change per mark.
 APPLY_INTERACTIONS_SQL = """
 WITH req AS (SELECT DISTINCT request_seq, request_ts, route, user_id, body FROM api_requests),
 p AS (SELECT request_seq AS seq, request_ts AS ts, user_id, TRY_CAST(body AS JSON) AS j FROM req

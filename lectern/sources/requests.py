@@ -1,6 +1,6 @@
 """The change-request log: retries removed, bodies parsed, routes typed.
 
-Each row of ``api_requests`` is one request received by the site. Retried
+Each row of ``api_requests`` is one change request received. Retried
 requests are exact copies of an earlier row (same ``request_seq``), and a
 small share of bodies were cut short in transit.
 """

@@ -507,6 +507,37 @@ FROM s JOIN r USING (i) WHERE s.ok
 """
 
 
+# List edits replayed request by request per list with a recursive query over element lists.
+APPLY_LIST_EDITS_SQL = f"""
+WITH RECURSIVE q AS (
+  SELECT {_jlong('list_id')} AS list_id, seq,
+    coalesce(TRY_CAST(json_extract(j, '$.add') AS BIGINT[]), []) AS adds,
+    coalesce(TRY_CAST(json_extract(j, '$.remove') AS BIGINT[]), []) AS removes,
+    coalesce(TRY_CAST(json_extract(j, '$.order') AS BIGINT[]), []) AS ord
+  FROM {parsed_requests_sql('/update_user_list', False)}),
+r AS (SELECT q.*, row_number() OVER (PARTITION BY list_id ORDER BY seq) AS i FROM q
+      WHERE list_id IN (SELECT list_id FROM lists)),
+init AS (SELECT l.list_id, coalesce((SELECT list({{'v': e.value, 'r': e.order_rank}} ORDER BY e.element_id)
+                                     FROM list_elements e WHERE e.list_id = l.list_id),
+                                    []::STRUCT(v BIGINT, r INTEGER)[]) AS els
+         FROM (SELECT DISTINCT list_id FROM lists) l),
+s(list_id, i, els) AS (
+  SELECT list_id, 0, els FROM init
+  UNION ALL
+  SELECT s.list_id, r.i,
+    list_transform(
+      list_filter(list_concat(s.els, list_transform(r.adds, lambda a: {{'v': a, 'r': NULL::INTEGER}})),
+                  lambda x: NOT list_contains(r.removes, x.v)),
+      lambda x: CASE WHEN list_contains(r.ord, x.v)
+                THEN {{'v': x.v, 'r': CAST(len(r.ord) - list_position(list_reverse(r.ord), x.v) AS INTEGER)}}
+                ELSE x END)
+  FROM s JOIN r ON r.list_id = s.list_id AND r.i = s.i + 1),
+final AS (SELECT list_id, arg_max(els, i) AS els FROM s GROUP BY list_id)
+SELECT list_id, u.x.v AS value, count(*) AS copies, max(u.x.r) AS order_rank
+FROM (SELECT list_id, unnest(els) AS x FROM final) u GROUP BY list_id, u.x.v
+"""
+
+
 # --- jobs --------------------------------------------------------------------
 
 def run_request_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,8 @@ CHANGE_CASES = [
     (X.apply_comment_edits, ["comments", "api_requests"], X.APPLY_COMMENT_EDITS_SQL),
     (lambda l, e, r: X.create_lists(l, e, r)[0], ["lists", "list_elements", "api_requests"], X.CREATE_LISTS_SQL),
     (X.register_users, ["users", "api_requests"], X.REGISTER_USERS_SQL),
+    (lambda l, e, r: X.apply_list_edits(l, e, r)[0], ["lists", "list_elements", "api_requests"],
+     X.APPLY_LIST_EDITS_SQL),
 ]
 
 
@@ -57,7 +59,8 @@ def test_matches_sql(spark, job, sql, folder):
 
 @pytest.mark.parametrize("fn,tables,sql", CHANGE_CASES,
                          ids=["list_reactions", "soft_deletes", "add_comments", "user_updates", "archive_users",
-                              "comment_ratings", "comment_edits", "create_lists", "register_users"])
+                              "comment_ratings", "comment_edits", "create_lists", "register_users",
+                              "list_edits"])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_changes_match_sql(spark, fn, tables, sql, folder):
     from lectern.sources.tables import Catalog

@@ -167,6 +167,16 @@ TITLE_BACKFILL_REFRESH_SQL = U.BACKFILL_TITLES_SQL.replace(
     "FROM texts t", "FROM (SELECT * FROM texts WHERE text_type IS DISTINCT FROM 'translation') t")
 
 
+# Row counts of the tables a catalogue refresh writes.
+CATALOGUE_REFRESH_SQL = f"""
+SELECT 'consolidated_authors' AS table_name, (SELECT count(*) FROM ({K.CONSOLIDATE_AUTHORS_SQL})) AS rows
+UNION ALL SELECT 'consolidated_texts', (SELECT count(*) FROM ({K.consolidate_texts_sql("deny")}))
+UNION ALL SELECT 'authors', (SELECT count(*) FROM ({M.purge_malformed_sql()}))
+                            + (SELECT count(*) FROM ({INSERT_NEW_AUTHORS_SQL}))
+UNION ALL SELECT 'texts', (SELECT count(*) FROM texts) + (SELECT count(*) FROM ({INSERT_NEW_TEXTS_SQL}))
+"""
+
+
 # --- jobs --------------------------------------------------------------------
 
 def run_author_bookcount_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

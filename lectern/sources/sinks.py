@@ -71,3 +71,14 @@ def run_profile_export(spark: SparkSession, data_dir: str) -> DataFrame:
     prof = user_profiles(c.users, c.interactions, c.authors, c.texts, c.lists, c.comments)
     n = export_records(prof, new_snapshot_path(spark, "export_profiles"), "null")
     return spark.createDataFrame([(n,)], "records long")
+
+
+# Records written by the exports: one per row of what they export.
+CATALOGUE_EXPORT_SQL = ("SELECT 'authors' AS table_name, count(*) AS records FROM authors "
+                        "UNION ALL SELECT 'texts', count(*) FROM texts")
+PROFILE_EXPORT_SQL = "SELECT count(*) AS records FROM users"
+
+
+def export_records_sql() -> str:
+    from lectern.operators.engagement import LIST_TEXTS_SQL
+    return f"SELECT count(*) AS records FROM ({LIST_TEXTS_SQL})"

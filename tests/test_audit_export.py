@@ -44,3 +44,11 @@ def test_typed_scan_fails_on_mismatch(spark):
     from lectern.sources.tables import load_table
     with pytest.raises(Exception):
         load_table(spark, base, "authors").collect()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_export_counts_match_sql(spark, folder):
+    d = os.path.join(data_root(), folder)
+    assert_same(sinks.run_catalogue_export(spark, d), d, sinks.CATALOGUE_EXPORT_SQL)
+    assert_same(sinks.run_export_records(spark, d), d, sinks.export_records_sql())
+    assert_same(sinks.run_profile_export(spark, d), d, sinks.PROFILE_EXPORT_SQL)

@@ -20,6 +20,7 @@ CASES = [
     (P.run_label_rollup_refresh, K.LABEL_ROLLUP_SQL),
     (P.run_quarantine_duplicates, P.QUARANTINE_DUPLICATES_SQL),
     (P.run_renumber_ids, U.RENUMBER_IDS_SQL),
+    (P.run_catalogue_refresh, P.CATALOGUE_REFRESH_SQL),
 ]
 
 

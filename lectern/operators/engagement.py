@@ -65,7 +65,7 @@ def interactors(interactions: DataFrame, users: DataFrame, kind: str = "checks")
     """Distinct (target_id, user_name) of the users who set marks of ``kind``."""
     marks = interactions.filter((F.col("interaction_kind") == kind) & F.col("target_id").isNotNull()) \
         .select("target_id", "user_id").distinct()
-    return split_hot_join(marks, users.select("user_id", "user_name"), "user_id", "left") \
+    return marks.join(users.select("user_id", "user_name"), "user_id", "left") \
         .select("target_id", "user_name").distinct()
 
 
@@ -200,7 +200,7 @@ def list_authors(lists: DataFrame, elements: DataFrame, authors: DataFrame, inte
     a = authors.select(F.col("author_id").alias("value"), author_label().alias("label"),
                        "author_birth_year", "author_death_year", "author_floruit")
     w = viewer_author_watch(interactions, user_id)
-    out = split_hot_join(items, a, "value", "inner").join(w, F.col("value") == w["__watch_id"], "left")
+    out = items.join(a, "value").join(w, F.col("value") == w["__watch_id"], "left")
     return out.select("list_id", "element_id", "value", "order_rank", "label", "author_birth_year",
                       "author_death_year", "author_floruit", F.col("__watch_id").isNotNull().alias("watch"))
 
@@ -221,7 +221,7 @@ def list_membership(lists: DataFrame, elements: DataFrame, user_id: int, list_ty
 def lists_containing(lists: DataFrame, elements: DataFrame, users: DataFrame, kind: str = "text") -> DataFrame:
     """Every occurrence of an item in a list of its kind, with list and owner."""
     typed = lists.filter(F.col("list_type") == kind + "s").select("list_id", "list_name", "user_id")
-    out = split_hot_join(elements.select("value", "element_id", "list_id"), typed, "list_id", "inner") \
+    out = elements.select("value", "element_id", "list_id").join(typed, "list_id") \
         .join(users.select("user_id", "user_name"), "user_id", "left")
     return out.select("value", "element_id", "list_id", "list_name", "user_id", "user_name")
 
@@ -422,8 +422,8 @@ def profile_authors(interactions: DataFrame, authors: DataFrame) -> DataFrame:
         .select("user_id", F.col("target_id").alias("author_id")).distinct()
     a = authors.select("author_id", "author_name", author_label().alias("label"),
                        last_segment("author_q").alias("author_q_bare"))
-    return split_hot_join(marks, a, "author_id", "left").select("user_id", "author_id", "author_name", "label",
-                                                                "author_q_bare")
+    return marks.join(a, "author_id", "left").select("user_id", "author_id", "author_name", "label",
+                                                     "author_q_bare")
 
 
 PROFILE_AUTHORS_SQL = author_label_sql("a.", """
@@ -468,7 +468,7 @@ def profile_lists(lists: DataFrame, interactions: DataFrame, users: DataFrame) -
                 F.col("target_id").alias("list_id")).distinct()
     owned = lists.filter(F.col("user_id").isNotNull()).select("user_id", F.lit("own").alias("section"), "list_id")
     attrs = lists.select("list_id", "list_name", "list_type", F.col("user_id").alias("owner_id"), "list_deleted")
-    out = split_hot_join(owned.unionByName(marked), attrs, "list_id", "left") \
+    out = owned.unionByName(marked).join(attrs, "list_id", "left") \
         .filter(~F.col("list_deleted").eqNullSafe(True))
     owners = users.select(F.col("user_id").alias("owner_id"), F.col("user_name").alias("owner_name"))
     return out.join(owners, "owner_id", "left").select(

@@ -260,8 +260,8 @@ def comments_with_ratings(comments: DataFrame, interactions: DataFrame, users: D
     over several tasks.
     """
     ratings = kind_counts(interactions, COMMENT_KINDS, ["likes", "dislikes"], key="comment_id")
-    viewer = interactions.filter((F.col("user_id") == user_id) & F.col("interaction_kind").isin(COMMENT_KINDS)
-                                 & F.col("target_id").isNotNull()) \
+    viewer = interactions.filter((F.col("user_id") == user_id) & F.lit(user_id != 0)
+                                 & F.col("interaction_kind").isin(COMMENT_KINDS) & F.col("target_id").isNotNull()) \
         .groupBy(F.col("target_id").alias("comment_id")).agg(
             F.max(F.col("interaction_kind") == "comment_like").alias("__l"),
             F.max(F.col("interaction_kind") == "comment_dislike").alias("__d"))

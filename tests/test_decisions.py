@@ -117,3 +117,21 @@ def test_utc_dates_do_not_follow_the_session_zone(spark):
         assert df.select(utc_date("t")).first()[0] == dt.date(2024, 1, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_viewer_rating_prefers_like(spark):
+    users = _rows(spark, "users", {"user_id": 1, "user_name": "a"}, {"user_id": 5, "user_name": "b"})
+    texts = _rows(spark, "texts", {"text_id": 9, "author_id": "3, 4"})
+    base = dt.datetime(2024, 1, 1)
+    comments = spark.createDataFrame(
+        [(i, 1, None, "text", 9, "c", base + dt.timedelta(minutes=i), None, None, None, None) for i in (1, 2, 3, 4)],
+        SCHEMAS["comments"])
+    marks = _marks(spark, ("comment_like", 1, 5), ("comment_dislike", 2, 5), ("comment_like", 3, 5),
+                   ("comment_dislike", 3, 5), ("comment_like", 3, 1))
+    got = {r.comment_id: (r.user_interaction, r.likes, r.dislikes, r.author_id, r.rank)
+           for r in E.comments_with_ratings(comments, marks, users, texts, 5).collect()}
+    assert got == {1: ("like", 1, 0, "3, 4", 4), 2: ("dislike", 0, 1, "3, 4", 3),
+                   3: ("like", 2, 1, "3, 4", 2), 4: (None, 0, 0, "3, 4", 1)}
+    anon = {r.comment_id: r.user_interaction for r in E.comments_with_ratings(comments, marks, users, texts, 0)
+            .collect()}
+    assert set(anon.values()) == {None}

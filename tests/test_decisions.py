@@ -135,3 +135,13 @@ def test_viewer_rating_prefers_like(spark):
     anon = {r.comment_id: r.user_interaction for r in E.comments_with_ratings(comments, marks, users, texts, 0)
             .collect()}
     assert set(anon.values()) == {None}
+
+
+def test_text_page_flags_for_a_viewer(spark):
+    texts = _rows(spark, "texts", {"text_id": 1, "text_title": "A"}, {"text_id": 2, "text_title": "B"})
+    marks = _marks(spark, ("checks", 1, 7), ("checks", 1, 7), ("favorites", 1, 7), ("dislikes", 2, 8),
+                   ("watch", 2, 7), ("author_watch", 1, 7))
+    got = {r.text_id: (r.checks, r.watch, r.favorites, r.dislikes) for r in C.text_detail(texts, marks, 7).collect()}
+    assert got == {1: (True, False, True, False), 2: (False, True, False, False)}
+    anon = {r.text_id: (r.checks, r.watch, r.favorites, r.dislikes) for r in C.text_detail(texts, marks, 0).collect()}
+    assert anon == {1: (False,) * 4, 2: (False,) * 4}

@@ -183,6 +183,35 @@ def search_ranked(df: DataFrame, kind: str, query: str) -> DataFrame:
         "id", "label", F.coalesce("score", F.lit(0.0)).alias("score"))
 
 
+def search_ranked_sql(kind: str, query: str) -> str:
+    """Reference SQL for ranked search: covers found as spans whose two end terms occur once in them."""
+    if kind == "authors":
+        fields, id_col = AUTHOR_RANK_FIELDS, "author_id"
+        label = author_label_sql("d.")
+    else:
+        fields, id_col = TEXT_RANK_FIELDS, "text_id"
+        label = text_label_sql("full", "d.")
+    words = query_words(query)
+    match = " AND ".join("(" + " OR ".join(_like_sql(f"d.{f}", w) for f in fields) + ")" for w in words) or "true"
+    terms = query_terms(query)
+    tlist = ", ".join("'" + t.replace("'", "''") + "'" for t in terms)
+    table = "authors" if kind == "authors" else "texts"
+    return f"""
+WITH d AS (SELECT d.{id_col} AS id, {label} AS label, concat_ws(' ', {', '.join('d.' + f for f in fields)}) AS doc
+           FROM {table} d WHERE {match}),
+a AS (SELECT id, regexp_extract_all(lower(doc), '[\\p{{L}}\\p{{N}}]+') AS toks FROM d),
+tk AS (SELECT id, unnest(toks) AS t, unnest(range(len(toks))) AS pos FROM a),
+q AS (SELECT * FROM tk WHERE t IN ({tlist or "NULL"})),
+spans AS (SELECT x.id, x.pos AS p, y.pos AS qp, x.t AS tp, y.t AS tq FROM q x JOIN q y ON x.id = y.id AND x.pos <= y.pos),
+covers AS (SELECT s.id, s.p, s.qp, count(*) AS inside FROM spans s JOIN q z ON z.id = s.id AND z.pos BETWEEN s.p AND s.qp
+           GROUP BY s.id, s.p, s.qp, s.tp, s.tq
+           HAVING count(DISTINCT z.t) = {len(terms)} AND sum(CASE WHEN z.t = s.tp THEN 1 ELSE 0 END) = 1
+              AND sum(CASE WHEN z.t = s.tq THEN 1 ELSE 0 END) = 1),
+sc AS (SELECT id, sum(0.1 / (1 + (qp - p + 1) - inside)) AS score FROM covers GROUP BY id)
+SELECT d.id, d.label, coalesce(sc.score, 0.0) AS score FROM d LEFT JOIN sc USING (id)
+"""
+
+
 # --- jobs --------------------------------------------------------------------
 # Default searches of the query entry points.
 

@@ -178,3 +178,14 @@ def test_search_ranked_matches_brute_force(spark, sf_small, kind, query):
     got = {r.id: r.score for r in S.search_ranked(df, kind, query).collect()}
     assert set(got) == set(expect) and expect
     assert all(abs(got[k] - v) < 1e-9 for k, v in expect.items())
+
+
+@pytest.mark.parametrize("kind,query", [("texts", "songs"), ("texts", "the of"), ("authors", "ar ka"),
+                                        ("authors", "poet")])
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_search_ranked_matches_sql(spark, kind, query, folder):
+    from lectern.sources.tables import Catalog
+    d = os.path.join(data_root(), folder)
+    c = Catalog(spark, d)
+    df = c.texts if kind == "texts" else c.authors
+    assert_same(S.search_ranked(df, kind, query), d, S.search_ranked_sql(kind, query))

@@ -81,3 +81,9 @@ def test_counts_stream_resumes_with_new_files(spark, sf_small):
     parts[1].limit(40).coalesce(1).write.mode("append").parquet(f"{base}/interactions.parquet")
     full = S.interaction_counts_stream(spark, base, c.texts, cp, out)
     _same(full, E.interaction_counts(c.texts, c.interactions))
+
+
+def test_streams_on_odd_tables_match_batch(spark, odd_dir):
+    c = Catalog(spark, odd_dir)
+    _same(S.run_interaction_counts_stream(spark, odd_dir), E.interaction_counts(c.texts, c.interactions))
+    _same(S.run_interaction_state_stream(spark, odd_dir), X.apply_interactions(c.interactions, c.api_requests))

@@ -87,3 +87,19 @@ def test_streams_on_odd_tables_match_batch(spark, odd_dir):
     c = Catalog(spark, odd_dir)
     _same(S.run_interaction_counts_stream(spark, odd_dir), E.interaction_counts(c.texts, c.interactions))
     _same(S.run_interaction_state_stream(spark, odd_dir), X.apply_interactions(c.interactions, c.api_requests))
+
+
+def test_state_stream_resumes_and_ignores_retries(spark, sf_small):
+    c = Catalog(spark, sf_small)
+    base = tempfile.mkdtemp(prefix="lectern-requests-")
+    late, early = c.api_requests.randomSplit([0.4, 0.6], seed=23)
+    early.coalesce(1).write.mode("append").parquet(f"{base}/api_requests.parquet")
+    scratch = tempfile.mkdtemp(prefix="lectern-stream-")
+    cp, out = f"{scratch}/cp", f"{scratch}/out"
+    first = S.interaction_state_stream(spark, base, c.interactions, cp, out)
+    _same(first, X.apply_interactions(c.interactions, early))
+    # The rest arrives after a stop, with copies of requests already applied.
+    late.coalesce(1).write.mode("append").parquet(f"{base}/api_requests.parquet")
+    early.limit(100).coalesce(1).write.mode("append").parquet(f"{base}/api_requests.parquet")
+    full = S.interaction_state_stream(spark, base, c.interactions, cp, out)
+    _same(full, X.apply_interactions(c.interactions, c.api_requests))

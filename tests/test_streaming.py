@@ -103,3 +103,19 @@ def test_state_stream_resumes_and_ignores_retries(spark, sf_small):
     early.limit(100).coalesce(1).write.mode("append").parquet(f"{base}/api_requests.parquet")
     full = S.interaction_state_stream(spark, base, c.interactions, cp, out)
     _same(full, X.apply_interactions(c.interactions, c.api_requests))
+
+
+def test_feed_stream_takes_late_rows_after_a_stop(spark, sf_small):
+    c = Catalog(spark, sf_small)
+    base = tempfile.mkdtemp(prefix="lectern-landing-")
+    cutoff = "2023-06-01"
+    newer = c.interactions.filter(F.col("interaction_date") >= cutoff)
+    older = c.interactions.filter(F.col("interaction_date") < cutoff)
+    newer.coalesce(1).write.mode("append").parquet(f"{base}/interactions.parquet")
+    scratch = tempfile.mkdtemp(prefix="lectern-stream-")
+    cp, out = f"{scratch}/cp", f"{scratch}/out"
+    S.activity_feed_stream(spark, base, c.texts, c.authors, c.users, 4, E.DEFAULT_NOW, cp, out).count()
+    # Older marks arrive late, after the stop.
+    older.coalesce(1).write.mode("append").parquet(f"{base}/interactions.parquet")
+    got = S.activity_feed_stream(spark, base, c.texts, c.authors, c.users, 4, E.DEFAULT_NOW, cp, out)
+    _same(got, E.activity_feed(c.interactions, c.texts, c.authors, c.users, 4, E.DEFAULT_NOW))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,6 +51,19 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, folds: int, h
     return texts.join(F.broadcast(known), "doc_id")
 
 
+def range_of(value: Column, starts: list[int]) -> Column:
+    """Number of the range in which ``value`` lies, given the ranges' ascending starts.
+
+    Looks among every so many starts first, and then among those between.
+    """
+    step = math.isqrt(len(starts)) + 1
+    groups = [starts[i:i + step] for i in range(0, len(starts), step)]
+    upto = lambda values: F.size(F.filter(values, lambda x: x <= value))
+    coarse = upto(F.array(*[F.lit(group[0]) for group in groups])) - 1
+    inner = F.get(F.array(*[F.array(*[F.lit(x) for x in group]) for group in groups]), coarse)
+    return coarse * step + upto(inner) - 1
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, one after the other, and each text's bounds; a null text is empty."""
     texts = texts.fill_null("").cast(pa.large_string())

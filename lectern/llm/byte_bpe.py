@@ -75,59 +75,60 @@ class TextEncoder(dict):
         return np.frombuffer(b"".join([self[first], *[self[" " + word] for word in words]]), np.int32)
 
     def __missing__(self, text: str) -> bytes:
-        ids: list[int] = []
-        for piece in self.pieces(text):
-            data = piece.encode()
-            rank = self.ranks.get(data)
-            ids += self.search(data) if rank is None else (rank,)
-        packed = array("i", ids).tobytes()
+        if text[1:].isalpha() and (text[0] == " " or text[0].isalpha()):  # a word is one piece
+            packed = self.pack(text)
+        else:
+            known = self.get
+            packed = b"".join([known(piece) or self.pack(piece) for piece in self.pieces(text)])
         if len(text) <= 64:
             if len(self) >= CACHED_WORDS:
                 self.clear()
             self[text] = packed
         return packed
 
-    def longest(self, data: bytes, at: int) -> int:
-        """The longest token with which ``data`` goes on at ``at``."""
-        ahead = data[at:at + self.widest]
-        ahead = ahead[:self.trie.longest_prefix(ahead.decode("latin-1"))]
-        rank = self.ranks.get(ahead)
-        return self.prefix_of(ahead) if rank is None else rank
+    def pack(self, piece: str) -> bytes:
+        data = piece.encode()
+        rank = self.ranks.get(data)
+        return array("i", self.search(data) if rank is None else (rank,)).tobytes()
 
     def search(self, data: bytes) -> list[int]:
-        tokens = self.tokens
+        tokens, ranks, fits, widest = self.tokens, self.ranks, self.fits, self.widest
+        reach, characters, size = self.trie.longest_prefix, data.decode("latin-1"), len(data)
         dead: set[int] = set()
         taken: list[int] = []
-        at, token = 0, self.longest(data, 0)
-        while at < len(data):
+        at, last, token = 0, -1, None
+        while at < size:
+            if token is None:  # the longest token that goes on from here
+                ahead = data[at:at + reach(characters[at:at + widest])]
+                token = ranks.get(ahead)
+                if token is None:
+                    token = self.prefix_of(ahead)
             while token >= 0:
                 end = at + len(tokens[token])
-                if end not in dead and (not taken or self.may_follow(taken[-1], token)):
-                    break
+                if end not in dead:
+                    fit = last < 0 or fits.get((last, token))
+                    if fit is None:
+                        fit = fits[last, token] = self.stays_apart(last, token)
+                    if fit:
+                        break
                 token = self.prefix_of(tokens[token])
             if token >= 0:
                 taken.append(token)
-                at = end
-                token = self.longest(data, at) if at < len(data) else -1
+                at, last, token = end, token, None
             else:  # nothing fits here: try a shorter token before this place
                 dead.add(at)
-                last = taken.pop()
+                token = self.prefix_of(tokens[taken.pop()])
                 at -= len(tokens[last])
-                token = self.prefix_of(tokens[last])
+                last = taken[-1] if taken else -1
         return taken
 
     def prefix_of(self, data: bytes) -> int:
         """The longest token that is a proper prefix of ``data``, or -1."""
-        if data not in self.shorter:
-            self.shorter[data] = next(
+        found = self.shorter.get(data)
+        if found is None:
+            found = self.shorter[data] = next(
                 (self.ranks[data[:n]] for n in range(len(data) - 1, 0, -1) if data[:n] in self.ranks), -1)
-        return self.shorter[data]
-
-    def may_follow(self, left: int, right: int) -> bool:
-        key = (left, right)
-        if key not in self.fits:
-            self.fits[key] = self.stays_apart(left, right)
-        return self.fits[key]
+        return found
 
     def stays_apart(self, left: int, right: int) -> bool:
         """Undo the merges next to the border, latest first, and look for a merge across it that

@@ -30,6 +30,8 @@ REGISTERS = 64
 BANDS = 16
 #: Texts of one block; a task compares two blocks.
 BLOCK = 1024
+#: Texts of small clusters that share a task's cell, on average.
+SHARED_CELL = 128
 CACHED_WORDS = 500_000
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 
@@ -171,7 +173,7 @@ def near_duplicate_texts(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     members = (clusters.join(sizes, "cluster").join(distinct.select("key", "rep"), "key")
                .withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
                .withColumn("bin", F.when(F.col("blocks") > 1, F.xxhash64("cluster"))
-                           .otherwise(F.pmod(F.xxhash64("cluster"), F.lit(total // (BLOCK // 8) + 1))))
+                           .otherwise(F.pmod(F.xxhash64("cluster"), F.lit(total // SHARED_CELL + 1))))
                .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                .select("bin", F.least("block", "with").alias("first"), F.greatest("block", "with").alias("second"),
                        "cluster", "key", "rep"))

@@ -58,7 +58,8 @@ class ExampleIndex:
         seen = Counter(t for e in having for t in e[2])
         idf = np.array([np.log((1 + len(examples)) / (1 + seen[t])) + 1 for t in terms])
         having.sort(key=lambda e: (max(e[2], key=lambda t: (e[2][t] * idf[place[t]], t)), e[0]))
-        weights = np.zeros((len(terms), -(-len(having) // BLOCK) * BLOCK))
+        blocks = -(-len(having) // BLOCK)
+        weights = np.zeros((len(terms), blocks * BLOCK))
         for j, (_, _, counts) in enumerate(having):
             for term, n in counts.items():
                 weights[place[term], j] = n * idf[place[term]]
@@ -66,7 +67,7 @@ class ExampleIndex:
         without = [e[1] for e in examples if not e[2]]
         rate = (sum(e[1] for e in examples) + 1) / (len(examples) + 20)
         return cls(place, idf, np.array([e[0] for e in having], np.int64), np.array([e[1] for e in having], float),
-                   weights, weights.reshape(len(terms), -1, BLOCK).max(2, initial=0.0),
+                   weights, weights.reshape(len(terms), blocks, BLOCK).max(2, initial=0.0),
                    (sum(without) + rate) / (len(without) + 1), rate)
 
     def nearest(self, counts: dict[str, int], most: int) -> tuple[np.ndarray, np.ndarray]:

@@ -43,7 +43,7 @@ def query_words(query: str) -> list[str]:
 def leading_integer(c: Column | str) -> Column:
     """The run of digits at the start of a value as a long, or null."""
     digits = F.regexp_extract(_col(c), r"^[0-9]+", 0)
-    return F.when(digits.rlike(r"^[0-9]{1,18}$"), digits.cast("long"))
+    return digits.try_cast("long")
 
 
 def first_id(c: Column | str) -> Column:
@@ -53,4 +53,4 @@ def first_id(c: Column | str) -> Column:
 
 def to_long(c: Column) -> Column:
     """A string of decimal digits (optionally signed) as a long, else null."""
-    return F.when(c.rlike(r"^-?[0-9]{1,18}$"), c.cast("long"))
+    return F.when(c.rlike(r"^-?[0-9]+$"), c.try_cast("long"))

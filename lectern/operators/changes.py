@@ -242,7 +242,7 @@ def apply_comment_edits(comments: DataFrame, api_requests: DataFrame) -> DataFra
         else F.col(c) for c in comments.columns])
 
 
-def register_users(users: DataFrame, api_requests: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def register_users(users: DataFrame, api_requests: DataFrame) -> DataFrame:
     """Accepted sign-ups with new ids; names and emails are lower-cased.
 
     In request order a sign-up is accepted unless its name or email is stored
@@ -259,9 +259,7 @@ def register_users(users: DataFrame, api_requests: DataFrame, max_rounds: int =
     pending = cut_lineage(req.join(names, "user_name", "left_anti").join(emails, "user_email", "left_anti")
                           .select("seq", "ts", "user_name", "user_email"))
     accepted_parts = []
-    for _ in range(max_rounds):
-        if pending.limit(1).count() == 0:
-            break
+    while not pending.isEmpty():  # the first pending request is accepted in every round
         by_name = pending.groupBy("user_name").agg(F.min("seq").alias("__n"))
         by_email = pending.groupBy("user_email").agg(F.min("seq").alias("__e"))
         firsts = pending.join(by_name, "user_name").join(by_email, "user_email") \
@@ -330,7 +328,7 @@ def valid_changes(api_requests: DataFrame, sessions: DataFrame) -> tuple[DataFra
     issued = sessions.select("user_id", "hash").filter(F.col("user_id").isNotNull() & F.col("hash").isNotNull()) \
         .distinct().withColumn("__ok", F.lit(True))
     j = reqs.join(issued, ["user_id", "hash"], "left")
-    ok = F.coalesce(F.col("__ok"), F.lit(False)) | (F.col("route") == "/create_user")
+    ok = F.coalesce(F.col("__ok"), F.lit(False)) | F.col("route").eqNullSafe("/create_user")
     cols = ["request_seq", "request_ts", "route", "user_id"]
     return j.filter(ok).select(*cols), j.filter(~ok).select(*cols)
 

@@ -106,13 +106,16 @@ def purge_malformed_sql(prefix: str = ENTITY_PREFIX) -> str:
 
 
 def append_with_ids(target: DataFrame, rows: DataFrame, id_col: str, order: list[str],
-                    defaults: dict[str, Column] | None = None) -> DataFrame:
-    """Target rows unchanged plus ``rows`` with dense ids above the target's maximum.
+                    defaults: dict[str, Column] | None = None, above: int | None = None) -> DataFrame:
+    """Target rows unchanged plus ``rows`` with dense ids above ``above``, or the target's maximum.
+
+    Where rows were removed from the target before, ``above`` is the maximum from before that, so
+    that no id comes to mean something else.
 
     Columns missing from ``rows`` are null unless ``defaults`` gives a value.
     The numbered rows are checkpointed, so the ids stay fixed if a task reruns.
     """
-    top = max_id(target, id_col)
+    top = max_id(target, id_col) if above is None else above
     numbered = dense_ids(rows, id_col, top, order)
     for c, v in (defaults or {}).items():
         numbered = numbered.withColumn(c, v)
@@ -140,11 +143,11 @@ def new_author_rows(authors: DataFrame, consolidated: DataFrame, prefix: str = E
 
 
 def insert_new_authors(authors: DataFrame, consolidated: DataFrame, now: dt.datetime = DEFAULT_NOW,
-                       prefix: str = ENTITY_PREFIX) -> DataFrame:
+                       prefix: str = ENTITY_PREFIX, above: int | None = None) -> DataFrame:
     """The authors snapshot with new consolidated authors appended (ids in entity-id order)."""
     rows = new_author_rows(authors, consolidated, prefix)
     return append_with_ids(authors, rows, "author_id", ["author_q"],
-                           {"author_added_date": F.lit(now).cast("timestamp")})
+                           {"author_added_date": F.lit(now).cast("timestamp")}, above)
 
 
 def new_text_rows(texts: DataFrame, consolidated: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lectern.operators import consolidate as K
 from lectern.operators import curation as U
 from lectern.operators import merge as M
+from lectern.operators.ordering import max_id
 from lectern.operators.reports import author_bookcount
 from lectern.plans.snapshots import replace_derived, write_snapshot
 from lectern.sources.tables import Catalog
@@ -69,7 +70,8 @@ def catalogue_refresh(authors: DataFrame, texts: DataFrame, wikiauthors: DataFra
                                 "consolidated_texts")
     merged_texts = M.merge_texts(texts, cons_texts)
     merged_authors = M.purge_malformed_authors(M.merge_authors(authors, cons_authors))
-    new_authors = write_snapshot(M.insert_new_authors(merged_authors, cons_authors, now), "authors")
+    new_authors = write_snapshot(M.insert_new_authors(merged_authors, cons_authors, now,
+                                                       above=max_id(authors, "author_id")), "authors")
     with_books = M.insert_new_texts(merged_texts, cons_texts, now)
     new_texts = write_snapshot(M.link_authors_by_entity(with_books, new_authors), "texts")
     return {"consolidated_authors": cons_authors, "consolidated_texts": cons_texts,

@@ -6,11 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.operators import changes as X
+from lectern.operators.ordering import dense_ids, max_id
 from lectern.plans.refresh import table_counts
 from lectern.plans.snapshots import write_snapshot
+from lectern.session import cut_lineage
 from lectern.sources.tables import Catalog
 
 
+def update_marks(stored: DataFrame, marks: DataFrame) -> DataFrame:
+    """The interactions table after a batch, given the ``marks`` that hold after it.
+
+    Stored rows of marks that the batch left alone keep their ids, repeats included, and rows without
+    a user or target pass through. New and renewed marks get ids above the stored ones.
+    """
+    key = ["interaction_kind", "user_id", "target_id"]
+    marks = cut_lineage(marks)
+    latest = stored.groupBy(*key).agg(F.max("interaction_date").alias("interaction_date"))
+    same = marks.join(latest, [*key, "interaction_date"], "left_semi").select(*key)
+    unkeyed = stored.where(F.col("user_id").isNull() | F.col("target_id").isNull())
+    new = dense_ids(marks.join(same, key, "left_anti"), "interaction_id", max_id(stored, "interaction_id"), key)
+    return stored.join(same, key, "left_semi").unionByName(unkeyed).select(stored.columns) \
+        .unionByName(new.select(stored.columns))
+
+
 def change_batch_apply(c: Catalog) -> dict[str, DataFrame]:
     """Apply the valid requests of the log to every community table and the catalogue flags.
 
@@ -32,7 +50,7 @@ def change_batch_apply(c: Catalog) -> dict[str, DataFrame]:
         F.when(F.col("rating") == "like", F.lit("comment_like")).otherwise(F.lit("comment_dislike"))
         .alias("interaction_kind"), "user_id", F.col("comment_id").alias("target_id"),
         F.col("rated_at").alias("interaction_date"))
-    out["interactions"] = write_snapshot(marks.unionByName(ratings), "interactions")
+    out["interactions"] = write_snapshot(update_marks(c.interactions, marks.unionByName(ratings)), "interactions")
 
     authors, texts = X.apply_soft_deletes(c.authors, c.texts, reqs)
     out["authors"] = write_snapshot(authors, "authors")

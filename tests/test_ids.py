@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from lectern.functions.text import first_id, leading_integer
 from lectern.operators.changes import valid_changes
 from lectern.operators.merge import append_with_ids
+from lectern.plans.batch import update_marks
 from lectern.sources.tables import Catalog
 
 
@@ -28,3 +31,16 @@ def test_requests_without_a_route_are_rejected(spark, sf_small):
     requests = tables.api_requests.limit(1).withColumn("route", F.lit(None).cast("string")).withColumn("hash", F.lit("none"))
     valid, rejected = valid_changes(requests, tables.user_sessions)
     assert (valid.count(), rejected.count()) == (0, 1)
+
+
+def test_marks_keep_their_ids(spark):
+    day = dt.datetime(2024, 1, 1)
+    stored = spark.createDataFrame([
+        (1, "checks", 5, 1, day), (2, "checks", 5, 1, day), (3, "watch", 5, 1, day), (4, "watch", None, 1, day),
+        (9, "checks", 6, 2, day)],
+        "interaction_id long, interaction_kind string, target_id long, user_id long, interaction_date timestamp")
+    after = spark.createDataFrame([
+        ("checks", 5, 1, day), ("checks", 6, 2, day + dt.timedelta(1)), ("favorites", 6, 2, day)],
+        "interaction_kind string, target_id long, user_id long, interaction_date timestamp")
+    found = {r["interaction_id"]: (r["interaction_kind"], r["target_id"]) for r in update_marks(stored, after).collect()}
+    assert found == {1: ("checks", 5), 2: ("checks", 5), 4: ("watch", None), 10: ("checks", 6), 11: ("favorites", 6)}

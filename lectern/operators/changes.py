@@ -630,9 +630,10 @@ def run_apply_user_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_archive_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    from lectern.plans.snapshots import write_snapshot
+    from lectern.plans.snapshots import read_if_written, write_snapshot
     c = Catalog(spark, data_dir)
-    archived, archive, users, sessions = archive_users(c.users, c.user_sessions, c.api_requests)
+    archived, archive, users, sessions = archive_users(c.users, c.user_sessions, c.api_requests,
+                                                       read_if_written(spark, "deleted_users"))
     write_snapshot(archive, "deleted_users")
     write_snapshot(users, "users")
     write_snapshot(sessions, "user_sessions")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lectern.operators import changes as X
 from lectern.operators.ordering import dense_ids, max_id
 from lectern.plans.refresh import table_counts
-from lectern.plans.snapshots import write_snapshot
+from lectern.plans.snapshots import read_if_written, write_snapshot
 from lectern.session import cut_lineage
 from lectern.sources.tables import Catalog
 
@@ -29,13 +29,13 @@ def update_marks(stored: DataFrame, marks: DataFrame) -> DataFrame:
         .unionByName(new.select(stored.columns))
 
 
-def change_batch_apply(c: Catalog) -> dict[str, DataFrame]:
+def change_batch_apply(c: Catalog, archive: DataFrame | None = None) -> dict[str, DataFrame]:
     """Apply the valid requests of the log to every community table and the catalogue flags.
 
     Requests whose user and session hash match no issued session are set
     aside first. Marks of all kinds are rebuilt from their three appliers;
     users are updated, then sign-ups are appended, then deletions archive
-    users and their sessions. Generated ids are checkpointed inside the
+    users and their sessions, added to the users of ``archive``. Generated ids are checkpointed inside the
     steps that assign them, so only the valid requests, which every step
     reads, and the final tables are written.
     """
@@ -69,7 +69,7 @@ def change_batch_apply(c: Catalog) -> dict[str, DataFrame]:
         "user_id", "user_name", "user_email", "user_role", "user_created",
         F.lit(None).cast("binary").alias("hashed_password"))
     users = users.unionByName(new)
-    _, archive, users, sessions = X.archive_users(users, c.user_sessions, reqs)
+    _, archive, users, sessions = X.archive_users(users, c.user_sessions, reqs, archive)
     out["deleted_users"] = write_snapshot(archive, "deleted_users")
     out["users"] = write_snapshot(users, "users")
     out["user_sessions"] = write_snapshot(sessions, "user_sessions")
@@ -77,4 +77,4 @@ def change_batch_apply(c: Catalog) -> dict[str, DataFrame]:
 
 
 def run_change_batch_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table_counts(change_batch_apply(Catalog(spark, data_dir)))
+    return table_counts(change_batch_apply(Catalog(spark, data_dir), read_if_written(spark, "deleted_users")))

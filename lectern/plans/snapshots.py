@@ -45,6 +45,11 @@ def version_paths(spark: SparkSession, table: str) -> list[str]:
     return sorted(out)
 
 
+def read_if_written(spark: SparkSession, table: str) -> DataFrame | None:
+    """The newest complete version of ``table``, or None if no job has written one."""
+    return read_current(spark, table) if version_paths(spark, table) else None
+
+
 def read_current(spark: SparkSession, table: str) -> DataFrame:
     """The newest complete version of ``table``."""
     versions = version_paths(spark, table)

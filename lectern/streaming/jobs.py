@@ -167,6 +167,9 @@ FEED_EVENT_SCHEMA = T.StructType([
     T.StructField("target_id", T.LongType()), T.StructField("interaction_date", T.TimestampType()),
     T.StructField("rank", T.IntegerType())])
 _FEED_STATE = T.StructType([T.StructField("events", T.StringType())])
+# Inside the grouped state, dates are microseconds since 1970, whatever the session's time zone.
+_FEED_UPDATE_SCHEMA = T.StructType([T.StructField(f.name, T.LongType()) if f.name == "interaction_date" else f
+                                    for f in FEED_EVENT_SCHEMA.fields])
 _EVENT_COLS = ["interaction_id", "user_id", "interaction_kind", "type", "target_id", "interaction_date"]
 
 
@@ -175,15 +178,12 @@ def _newest_n(n: int):
     def update(key, batches, state):
         frames = [b[_EVENT_COLS] for b in batches]
         if state.exists:
-            kept = pd.DataFrame(json.loads(state.get[0]), columns=_EVENT_COLS)
-            kept["interaction_date"] = pd.to_datetime(kept["interaction_date"], utc=True)
-            frames.insert(0, kept)
+            frames.insert(0, pd.DataFrame(json.loads(state.get[0]), columns=_EVENT_COLS))
         allev = pd.concat(frames, ignore_index=True)
-        allev["interaction_date"] = pd.to_datetime(allev["interaction_date"], utc=True)
+        allev["interaction_date"] = allev["interaction_date"].astype("Int64")
         allev = allev.drop_duplicates("interaction_id")
         top = allev.sort_values(["interaction_date", "interaction_id"], ascending=False).head(n).copy()
-        stored = top.assign(interaction_date=top["interaction_date"].map(lambda t: t.isoformat()))
-        stored = stored.astype(object).where(stored.notna(), None)
+        stored = top.astype(object).where(top.notna(), None)
         state.update((json.dumps(stored.values.tolist()),))
         top["rank"] = range(1, len(top) + 1)
         yield top
@@ -192,16 +192,17 @@ def _newest_n(n: int):
 
 def feed_updates(marks: DataFrame, n: int) -> DataFrame:
     """Streaming per-user top-n events; each update emits the user's whole current feed."""
-    events = feed_events(marks)
-    return events.groupBy("user_id").applyInPandasWithState(
-        _newest_n(n), FEED_EVENT_SCHEMA, _FEED_STATE, "update", GroupStateTimeout.NoTimeout)
+    events = feed_events(marks).withColumn("interaction_date", F.unix_micros("interaction_date"))
+    newest = events.groupBy("user_id").applyInPandasWithState(
+        _newest_n(n), _FEED_UPDATE_SCHEMA, _FEED_STATE, "update", GroupStateTimeout.NoTimeout)
+    return newest.withColumn("interaction_date", F.timestamp_micros("interaction_date"))
 
 
 def activity_feed_stream(spark: SparkSession, data_dir: str, texts: DataFrame, authors: DataFrame,
                          users: DataFrame, n: int = 10, now: dt.datetime = DEFAULT_NOW,
                          checkpoint: str | None = None, output: str | None = None) -> DataFrame:
     """Bring every user's feed up to date with the mark stream and return it named and aged."""
-    cp, out = _job_paths(spark, f"activity_feed_{n}", data_dir)
+    cp, out = _job_paths(spark, f"user_feed_{n}", data_dir)
     log = Changelog(output or out, FEED_EVENT_SCHEMA)
     run_stream(feed_updates(table_stream(spark, data_dir, "interactions"), n), log, checkpoint or cp)
     top = log.latest_groups(spark, ["user_id"])

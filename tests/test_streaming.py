@@ -67,6 +67,19 @@ def test_feed_stream_matches_batch(spark, sf_small, landing):
     _same(got, E.activity_feed(c.interactions, c.texts, c.authors, c.users, 3, E.DEFAULT_NOW))
 
 
+def test_feed_stream_keeps_dates_in_another_time_zone(spark, sf_small, landing):
+    c = Catalog(spark, sf_small)
+    scratch = tempfile.mkdtemp(prefix="lectern-stream-")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        got = S.activity_feed_stream(spark, landing, c.texts, c.authors, c.users, 3, E.DEFAULT_NOW,
+                                     f"{scratch}/cp", f"{scratch}/out")
+        _same(got, E.activity_feed(c.interactions, c.texts, c.authors, c.users, 3, E.DEFAULT_NOW))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
 def test_counts_stream_resumes_with_new_files(spark, sf_small):
     c = Catalog(spark, sf_small)
     base = tempfile.mkdtemp(prefix="lectern-landing-")

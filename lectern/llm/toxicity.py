@@ -1,11 +1,15 @@
 """Toxicity by the nearest labelled examples.
 
 The terms of a text are its words, and the first letters of its longer words, so that compounds and
-inflections count too, with how often these occur: once, or at least 2, 4 or 8 times. Only terms that mark mostly toxic examples, more of them than chance allows,
-enter the vectors. A text is compared with all examples by the exact cosine of TF-IDF vectors:
-postings lie in blocks of examples, each with its largest weight, and a block is opened only while
-its upper bound can still reach the nearest examples found so far. Their labels, weighted by
-closeness and drawn towards the usual rate, give the score, and the examples serve as evidence.
+inflections count too, with how often these occur: once, or at least 2, 4 or 8 times. A text is
+compared with all examples, toxic and clean, by the exact cosine of TF-IDF vectors over every term
+of the examples. Terms that occur more in toxic examples than usual weigh more, the surer the more
+examples show it; no term is left out, so a rare insult still counts. The nearest examples' labels,
+weighted by closeness and drawn towards the usual rate, give the score, and the examples serve as
+evidence.
+
+The few terms that most examples have lie in a matrix, all others in postings. Examples lie in
+blocks, and only the blocks with the largest cosines are searched for the nearest.
 """
 
 from __future__ import annotations
@@ -16,6 +20,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +30,14 @@ from lectern.llm.inputs import in_fold, labelled_texts, read_table
 WORD = re.compile(r"[^\W\d_]+")
 STEM = 5
 BLOCK = 64
+#: Terms whose weights lie in a matrix.
+COMMON = 256
+#: Texts compared at once.
+GROUP = 64
+#: Weight of a term that tells nothing about toxicity, against 1 for one that surely does.
+PLAIN = 0.05
+#: Evidence, in nats, at which a term has half of the weight that it can gain.
+HALF_SURE = 30
 
 
 def terms_of(text: str) -> Counter:
@@ -38,111 +52,141 @@ def terms_of(text: str) -> Counter:
     return words
 
 
+def code_terms(found: list[Counter]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number of terms of each text, and the terms' hashes and times, one text after the other."""
+    sizes = np.array([len(f) for f in found], np.int64)
+    codes = np.fromiter((xxhash.xxh3_64_intdigest(t) for f in found for t in f), np.uint64, sizes.sum())
+    return sizes, codes.view(np.int64), np.fromiter((n for f in found for n in f.values()), np.int32, sizes.sum())
+
+
+def evidence(texts: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
+    """How surely a term marks toxic texts, in nats: Chernoff's bound on getting there by chance."""
+    part, least = toxic / texts, 1e-12
+    surprise = texts * (part * np.log(part / (share + least) + least)
+                        + (1 - part) * np.log((1 - part) / (1 - share + least) + least))
+    return np.where(part > share, np.maximum(surprise, 0), 0.0)
+
+
 @dataclass
 class ExampleIndex:
-    """Labelled examples in an inverted index whose postings lie in blocks of examples."""
-
-    terms: dict[str, int]
-    idf: np.ndarray
-    ids: np.ndarray            # of examples with a term, those alike next to each other
+    """All labelled examples, with the weights of all their terms."""
+
+    codes: np.ndarray          # hashes of the terms, ascending
+    gain: np.ndarray           # by term, IDF times what it tells about toxicity
+    marks: np.ndarray          # by term, whether it is in toxic examples more often than chance allows
+    column: np.ndarray         # by term, its row of the matrix, or -1
+    matrix: np.ndarray         # (common terms, examples), filled up to whole blocks
+    starts: np.ndarray         # by term, where its postings start; the end of all as last
+    places: np.ndarray         # of the postings' examples
+    weights: np.ndarray        # of the postings; unit length by example, with the matrix
+    ids: np.ndarray
     toxic: np.ndarray
-    weights: np.ndarray        # (terms, examples), unit length by example
-    largest: np.ndarray        # (terms, blocks)
-    rate_without: float        # toxic share of the examples that have none of the terms
+    rate_without: float        # toxic share of the examples without terms
     rate: float
 
     @classmethod
-    def build(cls, terms: list[str], examples: list[tuple[int, int, dict[str, int]]]) -> ExampleIndex:
-        place = {term: i for i, term in enumerate(terms)}
-        having = [e for e in examples if e[2]]
-        seen = Counter(t for e in having for t in e[2])
-        idf = np.array([np.log((1 + len(examples)) / (1 + seen[t])) + 1 for t in terms])
-        having.sort(key=lambda e: (max(e[2], key=lambda t: (e[2][t] * idf[place[t]], t)), e[0]))
-        blocks = -(-len(having) // BLOCK)
-        weights = np.zeros((len(terms), blocks * BLOCK))
-        for j, (_, _, counts) in enumerate(having):
-            for term, n in counts.items():
-                weights[place[term], j] = n * idf[place[term]]
-        weights /= np.maximum(np.linalg.norm(weights, axis=0), 1e-12)
-        without = [e[1] for e in examples if not e[2]]
-        rate = (sum(e[1] for e in examples) + 1) / (len(examples) + 20)
-        return cls(place, idf, np.array([e[0] for e in having], np.int64), np.array([e[1] for e in having], float),
-                   weights, weights.reshape(len(terms), blocks, BLOCK).max(2, initial=0.0),
-                   (sum(without) + rate) / (len(without) + 1), rate)
-
-    def nearest(self, counts: dict[str, int], most: int) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the nearest examples, found exactly."""
-        rows = np.array([self.terms[t] for t in counts])
-        query = np.array(list(counts.values())) * self.idf[rows]
-        query = query / np.linalg.norm(query)
-        bounds = query @ self.largest[rows]
-        places, cosines = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or (len(places) == most and bounds[block] < cosines[-1]):
-                break
-            start = block * BLOCK
-            places = np.append(places, np.arange(start, start + BLOCK))
-            cosines = np.append(cosines, query @ self.weights[rows, start:start + BLOCK])
-            order = np.lexsort((places, -cosines))[:most]
-            places, cosines = places[order], cosines[order]
-        return places[cosines > 0], cosines[cosines > 0]
-
-    def score(self, counts: dict[str, int], most: int = 15) -> tuple[float, list[int]]:
-        """Toxicity from 0 to 1, and the nearest examples' ids."""
-        if not counts:
-            return self.rate_without, []
-        places, cosines = self.nearest(counts, most)
-        votes = cosines ** 2
-        return float((votes @ self.toxic[places] + 0.5 * self.rate) / (votes.sum() + 0.5)), self.ids[places].tolist()
-
-
-def fit_examples(docs: DataFrame, labels: DataFrame, folds: int = 3, held: int = 1, sample: int = 30_000,
-                 most_terms: int = 2_000) -> ExampleIndex:
-    """Index at most about ``sample`` labelled texts by ``labels.toxic``, over ``most_terms`` terms.
-
-    A term enters if it is in toxic examples so often that, by Chernoff's bound, fewer than one of
-    all terms seen would get there by chance. With both bounds, the index stays below about 0.5 GB
-    and is usually a few MB.
-    """
-    chosen = labelled_texts(docs, labels, "toxic", folds, held, sample).select(
-        F.col("doc_id").cast("long").alias("doc_id"), "label", "text")
-    sizes = {r["label"]: r["n"] for r in chosen.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
-    share = sizes.get(1, 0) / max(1, sum(sizes.values()))
-    if not 0 < share < 1:
-        return ExampleIndex.build([], [(0, label, {}) for label, n in sizes.items() for _ in range(n)])
-
-    def count(batches):
-        for batch in batches:
-            seen = {0: Counter(), 1: Counter()}
-            for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
-                seen[label].update(terms_of(text).keys())
-            every = list(seen[0] | seen[1])
-            yield pa.RecordBatch.from_arrays([pa.array(every, pa.string()), pa.array([seen[1][t] for t in every], pa.int64()),
-                                              pa.array([seen[0][t] + seen[1][t] for t in every], pa.int64())],
-                                             ["term", "toxic", "texts"])
-
-    counts = (chosen.mapInArrow(count, "term string, toxic long, texts long")
-              .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts")))
-    part, least = F.col("toxic") / F.col("texts"), 1e-12
-    surprise = F.col("texts") * (part * F.log(part / share + least)
-                                 + (1 - part) * F.log((1 - part) / (1 - share) + least))
-    counts = counts.withColumn("surprise", F.when((part > 2 * share) & (part >= 0.5), surprise).otherwise(0.0)).cache()
-    total = counts.count()
-    found = (counts.where(F.col("surprise") > float(np.log(total + 1)))
-             .orderBy(F.desc("surprise"), "term").limit(most_terms).select("term").collect())
-    counts.unpersist()
-    terms = [r["term"] for r in found]
-
-    def keep(batches):
-        known = set(terms)
+    def build(cls, ids: np.ndarray, toxic: np.ndarray, sizes: np.ndarray, codes: np.ndarray,
+              times: np.ndarray) -> ExampleIndex:
+        """From the examples' ids and labels, and their terms as ``code_terms`` returns them."""
+        known = np.unique(codes)
+        term = np.searchsorted(known, codes).astype(np.int32)
+        order = np.argsort(ids, kind="stable")  # equally near examples are taken by id
+        place = np.repeat(np.argsort(order).astype(np.int32), sizes)
+        ids, toxic, sizes = ids[order], toxic[order], sizes[order]
+        texts = np.bincount(term, minlength=len(known))
+        marked = np.bincount(term, toxic[place], minlength=len(known))
+        sure = evidence(texts, marked, toxic.mean() if len(ids) else 0.0)
+        gain = (np.log((1 + len(ids)) / (1 + texts)) + 1) * (PLAIN + sure / (sure + HALF_SURE))
+        marks = (sure > np.log(len(known) + 1)) & (marked >= 0.5 * texts)
+
+        weights = np.log(times, dtype=np.float32)
+        weights += 1
+        weights *= gain.astype(np.float32)[term]
+        length = np.sqrt(np.bincount(place, weights ** 2, minlength=len(ids)))
+        weights /= length.astype(np.float32)[place]
+        common = np.argsort(-texts, kind="stable")[:COMMON]
+        column = np.full(len(known), -1, np.int32)
+        column[common] = np.arange(len(common))
+        matrix = np.zeros((len(common), -(-len(ids) // BLOCK) * BLOCK), np.float32)
+        dense = column[term] >= 0
+        matrix[column[term[dense]], place[dense]] = weights[dense]
+        term, place, weights = term[~dense], place[~dense], weights[~dense]
+        order = np.argsort(term, kind="stable")
+        starts = np.append(0, np.cumsum(np.bincount(term, minlength=len(known))))
+        rate = (toxic.sum() + 1) / (len(ids) + 20)
+        without = toxic[sizes == 0]
+        return cls(known, gain, marks, column, matrix, starts, place[order], weights[order], ids, toxic,
+                   float((without.sum() + rate) / (len(without) + 1)), float(rate))
+
+    def look_up(self, codes: np.ndarray) -> np.ndarray:
+        """Numbers of the terms, -1 for those that no example has."""
+        if not len(self.codes):
+            return np.full(len(codes), -1)
+        at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+        return np.where(self.codes[at] == codes, at, -1)
+
+    def nearest(self, queries: list[tuple[np.ndarray, np.ndarray]], most: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Places and cosines of the examples nearest to each query of term numbers and times."""
+        common, rest = np.zeros((len(queries), len(self.matrix)), np.float32), []
+        for i, (terms, times) in enumerate(queries):
+            query = (1 + np.log(times)) * self.gain[terms]
+            query = query / max(np.linalg.norm(query), 1e-12)
+            dense = self.column[terms] >= 0
+            common[i, self.column[terms[dense]]] = query[dense]
+            rest.append((terms[~dense], query[~dense]))
+        cosines, found = common @ self.matrix, []
+        for row, (terms, query) in zip(cosines, rest):
+            starts, ends = self.starts[terms], self.starts[terms + 1]
+            parts = [slice(*bounds) for bounds in zip(starts.tolist(), ends.tolist())]
+            if parts:
+                weights = np.concatenate([self.weights[part] for part in parts]) * np.repeat(query.astype(np.float32), ends - starts)
+                row += np.bincount(np.concatenate([self.places[part] for part in parts]), weights, minlength=len(row))
+            blocks = row.reshape(-1, BLOCK)
+            best = np.argsort(-blocks.max(1, initial=0.0), kind="stable")[:most]  # the nearest lie in these
+            places = (best[:, None] * BLOCK + np.arange(BLOCK)).ravel()
+            places = places[row[places] > 0]
+            places = places[np.lexsort((places, -row[places]))[:most]]
+            found.append((places, row[places].astype(float)))
+        return found
+
+    def score(self, texts: list[str], most: int = 15) -> list[tuple[float, list[str], list[int]]]:
+        """Toxicity from 0 to 1, the terms that mark it, and the nearest examples' ids of each text."""
+        found = [terms_of(text) for text in texts]
+        sizes, codes, times = code_terms(found)
+        terms, ends = self.look_up(codes), np.cumsum(sizes)
+        queries, marking = [], []
+        for names, start, end in zip(found, ends - sizes, ends):
+            own = terms[start:end]
+            known = own >= 0
+            queries.append((own[known], times[start:end][known]))
+            marks = np.flatnonzero(known)[self.marks[own[known]]]
+            names = list(names) if len(marks) else []
+            marking.append(sorted(names[i] for i in marks))
+        out = []
+        for (own, _), marks, (places, cosines) in zip(queries, marking, self.nearest(queries, most)):
+            votes = cosines ** 2
+            score = (votes @ self.toxic[places] + 0.5 * self.rate) / (votes.sum() + 0.5) if len(own) else self.rate_without
+            out.append((float(score), marks, self.ids[places].tolist()))
+        return out
+
+
+def fit_examples(docs: DataFrame, labels: DataFrame, folds: int = 3, held: int = 1, sample: int = 30_000) -> ExampleIndex:
+    """Index at most about ``sample`` labelled texts by ``labels.toxic``, with all their terms."""
+    chosen = labelled_texts(docs, labels, "toxic", folds, held, sample)
+
+    def code(batches):
         for batch in batches:
-            kept = [{t: n for t, n in terms_of(text).items() if t in known} for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label"),
-                                              pa.array([list(k.items()) for k in kept], pa.map_(pa.string(), pa.int32()))],
-                                             ["doc_id", "label", "terms"])
+            sizes, codes, times = code_terms([terms_of(text) for text in batch.column("text").to_pylist()])
+            bounds = np.append(0, np.cumsum(sizes)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("label"), pa.ListArray.from_arrays(bounds, codes),
+                 pa.ListArray.from_arrays(bounds, times)], ["doc_id", "label", "codes", "times"])
 
-    rows = chosen.mapInArrow(keep, "doc_id long, label int, terms map<string,int>").collect()
-    return ExampleIndex.build(terms, sorted(((r["doc_id"], r["label"], r["terms"]) for r in rows), key=str))
+    rows = chosen.select(F.col("doc_id").cast("long").alias("doc_id"), "label", "text") \
+        .mapInArrow(code, "doc_id long, label int, codes array<long>, times array<int>").toArrow()
+    sizes = pc.list_value_length(rows["codes"]).to_numpy()
+    return ExampleIndex.build(rows["doc_id"].to_numpy(), rows["label"].to_numpy().astype(float), sizes,
+                              *(pc.list_flatten(rows[c]).to_numpy() for c in ("codes", "times")))
 
 
 def scorer(spark: SparkSession, index: ExampleIndex):
@@ -151,17 +195,11 @@ def scorer(spark: SparkSession, index: ExampleIndex):
 
     @F.arrow_udf("score double, terms array<string>, examples array<long>")
     def score(texts: pa.Array) -> pa.Array:
-        index, rows = shared.value, []
-        words = {t for t in index.terms if "-" not in t}
-        stems = {t.partition("-")[0] for t in index.terms if "-" in t}
-        for text in texts.fill_null("").to_pylist():
-            present = WORD.findall(text.lower())
-            known = [w for w in present if w in words or (len(w) > STEM and w[:STEM] in stems)]
-            counts = {t: n for t, n in terms_of(" ".join(known)).items() if t in index.terms}
-            rows.append((*index.score(counts), sorted(counts)))
+        texts = texts.fill_null("").to_pylist()
+        rows = [row for i in range(0, len(texts), GROUP) for row in shared.value.score(texts[i:i + GROUP])]
         return pa.StructArray.from_arrays(
-            [pa.array([r[0] for r in rows], pa.float64()), pa.array([r[2] for r in rows], pa.list_(pa.string())),
-             pa.array([r[1] for r in rows], pa.list_(pa.int64()))], ["score", "terms", "examples"])
+            [pa.array([r[0] for r in rows], pa.float64()), pa.array([r[1] for r in rows], pa.list_(pa.string())),
+             pa.array([r[2] for r in rows], pa.list_(pa.int64()))], ["score", "terms", "examples"])
 
     return score
 
@@ -170,7 +208,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 3, held: int
                    threshold: float = 0.7) -> DataFrame:
     """``doc_id, held_out, score, predicted, terms, examples`` of every document.
 
-    ``terms`` are those found in the text and ``examples`` the ids of the nearest labelled texts.
+    ``terms`` are those in the text that mark toxic examples, and ``examples`` the ids of the
+    nearest labelled texts.
     Fold ``held`` is never learned from.
     """
     score = scorer(docs.sparkSession, fit_examples(docs, labels, folds, held))

@@ -92,16 +92,37 @@ def test_toxicity_of_held_out_texts(corpus, odd_docs):
     assert len(odd) == 12 and all(0 <= r["score"] <= 1 for r in odd)
 
 
-def test_nearest_examples_are_exact():
+def test_a_rare_insult_counts(spark):
+    """Made-up texts: most toxic ones share an insult, four have another that no clean text has."""
+    pick, rows = random.Random(11), []
+    for i in range(600):
+        words = ["".join(pick.choices(["ka", "lo", "mi", "ne", "su"], k=5)) for _ in range(20)]
+        insult = "blackguard" if i in (5, 105, 205, 305, 405) else "scoundrel" if i % 5 == 1 else None
+        rows.append((i, " ".join(words + [insult] * 3 if insult else words), int(insult is not None)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    index = toxicity.fit_examples(docs, docs.where("doc_id != 5"), folds=1000, held=999)
+    rare, clean = index.score([rows[5][1], rows[7][1]])
+    assert rare[0] >= 0.7 and {105, 205, 305, 405} <= set(rare[2]) and clean[0] < 0.3
+
+
+def test_nearest_examples_are_exact(monkeypatch):
+    monkeypatch.setattr(toxicity, "COMMON", 4)
     pick, terms = random.Random(3), [f"t{i}" for i in range(12)]
-    examples = [(i, i % 2, {t: pick.randint(1, 3) for t in pick.sample(terms, pick.randint(0, 4))}) for i in range(500)]
-    index = toxicity.ExampleIndex.build(terms, examples)
+    examples = [Counter({t: pick.randint(1, 3) for t in pick.sample(terms, pick.randint(0, 4))}) for _ in range(500)]
+    index = toxicity.ExampleIndex.build(np.arange(500), np.arange(500) % 2.0, *toxicity.code_terms(examples))
+    gain = dict(zip(terms, index.gain[index.look_up(toxicity.code_terms([Counter(terms)])[1])]))
+
+    def vector(counts):
+        x = np.array([(1 + math.log(counts[t])) * gain[t] if counts[t] else 0.0 for t in terms])
+        return x / max(np.linalg.norm(x), 1e-12)
+
+    plain = np.array([vector(e) for e in examples])
     for _ in range(50):
-        query = {t: pick.randint(1, 3) for t in pick.sample(terms, 3)}
-        rows = np.array([index.terms[t] for t in query])
-        vector = np.array(list(query.values())) * index.idf[rows]
-        every = np.sort(vector / np.linalg.norm(vector) @ index.weights[rows])[::-1][:15]
-        assert np.allclose(index.nearest(query, 15)[1], every[every > 0])
+        query = Counter({t: pick.randint(1, 3) for t in pick.sample(terms, 3)})
+        _, codes, times = toxicity.code_terms([query])
+        every = np.sort(plain @ vector(query))[::-1][:15]
+        places, cosines = index.nearest([(index.look_up(codes), times)], 15)[0]
+        assert np.allclose(cosines, every[every > 0]) and np.allclose(plain[places] @ vector(query), cosines)
 
 
 def test_scores_count_words_as_a_plain_count_does(corpus, odd_docs):

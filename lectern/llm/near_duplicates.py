@@ -3,9 +3,10 @@
 The weighted shingles of a text (runs of five words, weighted by how often they occur) arrive as
 Poisson processes, each at the rate of its weight; each arrival falls into a random register, which
 keeps the first to come. Two texts agree in a register with a probability equal to their probability
-Jaccard similarity. Arrivals are generated only until every register is taken. Registers are put
-together in bands; texts with an equal band are candidates, and candidates are verified by the exact
-Jaccard similarity of their shingles.
+Jaccard similarity. Arrivals are generated only until every register is taken. Where a text repeats
+shingles, registers are drawn with equal weights too, so that texts which differ only in a line that
+they repeat are found as surely as others. Registers are put together in bands; texts with an equal
+band are candidates, and candidates are verified by the exact Jaccard similarity of their shingles.
 
 Equal texts are compared as one. Texts joined by equal bands form a cluster of candidates, whatever
 its size; clusters are cut into blocks, every pair of blocks is compared in a task of its own, and a
@@ -94,13 +95,20 @@ def text_key(words: list[str]) -> bytes:
 
 
 def sketch(words: list[str]) -> np.ndarray:
-    """One hash for each band of registers."""
+    """Hashes of the bands of registers; each hash includes the band's number.
+
+    Without repeated shingles all weights are equal, and one set of registers serves as both.
+    """
     elements, counts = np.unique(shingles(words), return_counts=True)
-    rows = registers(elements, 1 + np.log(counts)).reshape(BANDS, -1)
-    total = np.arange(BANDS, dtype=np.uint64)
-    for column in rows.T:
+    equal = np.ones(len(elements))
+    drawn = [registers(elements, equal)]
+    if counts.max() > 1:
+        drawn.append(registers(elements, 1 + np.log(counts)))
+    rows = np.stack(drawn).reshape(len(drawn), BANDS, -1)
+    total = np.tile(np.arange(BANDS, dtype=np.uint64), (len(drawn), 1))
+    for column in np.moveaxis(rows, 2, 0):
         total = mix(total * _ODD[0] + column)
-    return total.view(np.int64)
+    return np.unique(total.view(np.int64))
 
 
 def sketch_texts(docs: DataFrame) -> DataFrame:
@@ -160,10 +168,10 @@ def near_duplicate_texts(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     sketched = cut_lineage(sketch_texts(docs))
     distinct = cut_lineage(sketched.where(F.col("key").isNotNull()).groupBy("key").agg(
         F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands")))
-    filed = distinct.select("key", F.posexplode("bands").alias("band", "hash"))
-    groups = filed.groupBy("band", "hash").agg(F.min("key").alias("least"), F.count(F.lit(1)).alias("n")) \
+    filed = distinct.select("key", F.explode("bands").alias("hash"))
+    groups = filed.groupBy("hash").agg(F.min("key").alias("least"), F.count(F.lit(1)).alias("n")) \
         .where(F.col("n") > 1)
-    clusters = components(filed.join(groups, ["band", "hash"]).select(F.col("key").alias("a"), F.col("least").alias("b")))
+    clusters = components(filed.join(groups, "hash").select(F.col("key").alias("a"), F.col("least").alias("b")))
 
     # Large clusters are cut into blocks; small ones share a cell.
     clusters = clusters.toDF("key", "cluster")

@@ -65,6 +65,16 @@ def test_near_duplicates_equal_comparing_all_pairs(docs):
     assert kept.where("doc_id is not null").count() == len({root for _, root in want})
 
 
+def test_copies_that_differ_in_a_repeated_line(spark):
+    """Made-up pairs: 120 shingles in common and 14 of each text's own, most of them 400 times."""
+    pick, rows = random.Random(8), []
+    for i in range(40):
+        shared = [f"w{pick.randrange(10 ** 6)}" for _ in range(124)]
+        rows += [(2 * i + copy, " ".join(shared + [f"own{i}-{copy}-{k}" for k in range(10)] * 400)) for copy in (0, 1)]
+    found = near_duplicates.near_duplicate_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["class_id"]) for r in found} == {(i, i - i % 2) for i in range(80)}
+
+
 def test_blocks_of_a_large_cluster(docs, monkeypatch):
     whole = sorted(near_duplicates.near_duplicate_texts(docs).select("doc_id", "class_id").collect(), key=str)
     monkeypatch.setattr(near_duplicates, "BLOCK", 2)

@@ -1,6 +1,7 @@
 """Language identification with one bit-sliced Bloom filter over all languages.
 
-A gram is four bytes of lower-cased UTF-8 text. A language contains the grams that enough of its
+A gram is four bytes of lower-cased UTF-8 text between two spaces. A text of one ASCII letter is
+shorter than that; it is looked up among the words of one letter. A language contains the grams that enough of its
 training texts have, unless they are far more usual in another language. Slot ``i`` of the filter
 holds one bit for each language, so looking up a gram (the AND of a few slots) returns every
 language that contains it at once. Adding up these bits over a text gives the share of its grams
@@ -46,7 +47,7 @@ class LanguageFilter:
 
     def shares(self, data: np.ndarray) -> np.ndarray:
         """Share of the text's grams that each language contains, corrected for false positives."""
-        found, total = np.zeros(len(self.languages)), max(0, len(data) - GRAM_BYTES + 1)
+        found, total = np.zeros(len(self.languages)), max(min(1, len(data)), len(data) - GRAM_BYTES + 1)
         for start in range(0, total, BLOCK):
             slots = None
             for at in places(grams_of(data[start:start + BLOCK + GRAM_BYTES - 1])):
@@ -65,10 +66,24 @@ class LanguageFilter:
         return self.languages[best], float(shares[best] / (shares[best] + rest.max(initial=0.0)))
 
 
+def spaced(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the lower-cased texts, each between two spaces, and each text's bounds."""
+    plain = pc.utf8_trim_whitespace(pc.utf8_lower(texts.fill_null("").cast(pa.large_string())))
+    space, nothing = (pa.scalar(x, pa.large_string()) for x in (" ", ""))
+    return utf8(pc.binary_join_element_wise(space, plain, space, nothing))
+
+
 def grams_of(data: np.ndarray) -> np.ndarray:
-    wide = data.astype(np.uint32)
-    n = len(data) - GRAM_BYTES + 1
-    return wide[:n] | wide[1:n + 1] << 8 | wide[2:n + 2] << 16 | wide[3:n + 3] << 24 if n > 0 else wide[:0]
+    """Every four bytes; all bytes as one gram if there are fewer."""
+    wide = np.append(data, np.zeros(max(0, GRAM_BYTES - len(data)), np.uint8)).astype(np.uint32)
+    n = len(wide) - GRAM_BYTES + 1
+    return wide[:n] | wide[1:n + 1] << 8 | wide[2:n + 2] << 16 | wide[3:n + 3] << 24
+
+
+def letters_of(data: np.ndarray) -> np.ndarray:
+    """The words of one byte, as the grams that they have when they are the whole text."""
+    alone = data[1:-1][(data[:-2] == 32) & (data[2:] == 32)].astype(np.uint32)
+    return alone << 8 | np.uint32(32 | 32 << 16)
 
 
 def places(grams: np.ndarray):
@@ -95,10 +110,11 @@ def fit(docs: DataFrame, sample: int = 20_000, least_share: float = 0.02, usual:
 
     def count(batches):
         for batch in batches:
-            data, bounds = utf8(pc.utf8_lower(batch.column("text")))
+            data, bounds = spaced(batch.column("text"))
             by_language: dict[str, list[np.ndarray]] = {}
             for language, start, end in zip(batch.column("lang").to_pylist(), bounds, bounds[1:]):
-                by_language.setdefault(language, []).append(np.unique(grams_of(data[start:end])))
+                by_language.setdefault(language, []).append(
+                    np.unique(np.append(grams_of(data[start:end]), letters_of(data[start:end]))))
             for language, found in by_language.items():
                 grams, texts = np.unique(np.concatenate(found), return_counts=True)
                 yield pa.RecordBatch.from_arrays(
@@ -124,7 +140,7 @@ def identifier(spark: SparkSession, model: LanguageFilter):
     @F.arrow_udf("lang string, score double")
     def identify(texts: pa.Array) -> pa.Array:
         texts = texts.fill_null("")
-        data, bounds = utf8(pc.utf8_lower(texts))
+        data, bounds = spaced(texts)
         letters = pc.match_substring_regex(texts, r"\p{L}").to_pylist()
         found = [shared.value.predict(data[start:end]) if some else (UNKNOWN, 0.0)
                  for some, start, end in zip(letters, bounds, bounds[1:])]

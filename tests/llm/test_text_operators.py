@@ -70,6 +70,16 @@ def test_languages(corpus, odd_docs):
     assert {odd[i] for i in range(4)} == {"und"}
 
 
+def test_languages_of_very_short_texts(spark):
+    """Made-up texts of two made-up languages that share no short word."""
+    words = {"aa": ["si", "o", "kalo", "字"], "zz": ["no", "a", "the", "漢"]}
+    rows = [(i, " ".join(random.Random(i).sample(words[lang] * 3, 12)), lang) for i in range(60) for lang in [["aa", "zz"][i % 2]]]
+    short = [(100 + i, text, None) for i, text in enumerate(["no", "a", "the", "漢", "A\n", "si", "o", "字"])]
+    found = language_id.identify_languages(spark.createDataFrame(rows + short, "doc_id long, text string, lang string"))
+    found = {r["doc_id"]: r["lang_pred"] for r in found.collect()}
+    assert [found[100 + i] for i in range(8)] == ["zz"] * 5 + ["aa"] * 3
+
+
 def test_no_language_known(spark, odd_docs):
     found = language_id.identify_languages(odd_docs.withColumn("lang", F.lit(None).cast("string")))
     assert {(r["lang_pred"], r["score"]) for r in found.collect()} == {("und", 0.0)}

@@ -9,6 +9,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: For each byte of a lower-cased text, itself if it belongs to a word, and otherwise a blank; without and with digits.
+WORD_BYTES = [bytes(b if b > 127 or chr(b).islower() or (digits and chr(b).isdigit()) else 32 for b in range(256))
+              for digits in (False, True)]
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
@@ -64,6 +68,14 @@ def range_of(value: Column, starts: list[int]) -> Column:
     return coarse * step + upto(inner) - 1
 
 
+def ascii_words(text: str | None, digits: bool = False) -> list[bytes]:
+    """Words of a text in UTF-8: runs of ASCII letters, in lower case, and of all characters beyond ASCII.
+
+    With ``digits``, these are part of words as well. Other letters keep their case. Null has no words.
+    """
+    return (text or "").encode().lower().translate(WORD_BYTES[digits]).split()
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, one after the other, and each text's bounds; a null text is empty."""
     texts = texts.fill_null("").cast(pa.large_string())

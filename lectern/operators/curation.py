@@ -306,21 +306,25 @@ SELECT DISTINCT * FROM (
 """
 
 
-def flag_duplicate_authors(authors: DataFrame) -> DataFrame:
-    """author_duplicate = 1 for every homonym but the one with the lowest entity id.
+def duplicate_keepers(authors: DataFrame) -> DataFrame:
+    """``author_id, kept_id`` of every homonym but the one with the lowest entity id, which is kept.
 
     Homonyms share the first name segment and birth year. The keeper of each
     group is one aggregated row, joined back on the group key.
     """
-    key = [first_segment("author_name").alias("__name"), F.col("author_birth_year").alias("__year")]
-    grouped = authors.filter(F.col("author_name").isNotNull() & F.col("author_birth_year").isNotNull())
-    keepers = grouped.groupBy(*key).agg(
+    named = authors.select("author_id", "author_q", first_segment("author_name").alias("__name"),
+                           F.col("author_birth_year").alias("__year")).dropna(subset=["__name", "__year"])
+    keepers = named.groupBy("__name", "__year").agg(
         F.min(F.struct(F.col("author_q").isNull().alias("n"), F.col("author_q").alias("q"),
-                       F.col("author_id").alias("i"))).getField("i").alias("__keeper"))
-    j = authors.join(keepers, (first_segment("author_name") == keepers["__name"])
-                     & (F.col("author_birth_year") == keepers["__year"]), "left")
-    flagged = F.col("__keeper").isNotNull() & (F.col("author_id") != F.col("__keeper"))
-    return j.select(*[F.when(flagged, F.lit(1)).cast("int").alias("author_duplicate")
+                       F.col("author_id").alias("i"))).getField("i").alias("kept_id"))
+    return named.join(keepers, ["__name", "__year"]).where(F.col("author_id") != F.col("kept_id")) \
+        .select("author_id", "kept_id")
+
+
+def flag_duplicate_authors(authors: DataFrame) -> DataFrame:
+    """author_duplicate = 1 for every author with a keeper (see ``duplicate_keepers``), else null."""
+    j = authors.join(duplicate_keepers(authors), "author_id", "left")
+    return j.select(*[F.when(F.col("kept_id").isNotNull(), F.lit(1)).cast("int").alias("author_duplicate")
                       if c == "author_duplicate" else F.col(c) for c in authors.columns])
 
 

@@ -17,6 +17,7 @@ from lectern.operators import curation as U
 from lectern.operators import merge as M
 from lectern.operators.ordering import max_id
 from lectern.operators.reports import author_bookcount
+from lectern.operators.word_index import word_index
 from lectern.plans.snapshots import replace_derived, write_snapshot
 from lectern.sources.tables import Catalog
 
@@ -33,6 +34,15 @@ def label_rollup_refresh(wikilabels: DataFrame) -> DataFrame:
     return replace_derived(K.rollup_labels(wikilabels), "entity_labels")
 
 
+def search_index_refresh(authors: DataFrame, texts: DataFrame, wikilabels: DataFrame) -> DataFrame:
+    """Rebuild the word index that search reads in place of scanning every row.
+
+    It is stored in the order of its words, so a lookup of a whole word reads few files.
+    """
+    index = word_index(authors, texts, wikilabels).repartitionByRange("word", "kind", "id").sortWithinPartitions("word", "kind", "id")
+    return replace_derived(index, "search_index")
+
+
 def title_backfill_refresh(texts: DataFrame, wikilabels: DataFrame,
                            languages: list[str] | None = None) -> DataFrame:
     """Drop translations, fill missing titles from labels and write a new texts snapshot."""
@@ -190,6 +200,11 @@ def run_label_rollup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_rollup_refresh(Catalog(spark, data_dir).wikilabels)
 
 
+def run_search_index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Catalog(spark, data_dir)
+    return search_index_refresh(c.authors, c.texts, c.wikilabels)
+
+
 def run_title_backfill_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Catalog(spark, data_dir)
     return title_backfill_refresh(c.texts, c.wikilabels).select("text_id", "text_title")

@@ -76,20 +76,27 @@ def apply_list_reactions(interactions: DataFrame, api_requests: DataFrame) -> Da
     return apply_marks(state, list_reaction_changes(parsed))
 
 
-def apply_comment_ratings(interactions: DataFrame, api_requests: DataFrame) -> DataFrame:
-    """One rating per (user, comment) after the batch; an empty type removes it."""
+def current_ratings(interactions: DataFrame) -> DataFrame:
+    """``user_id, comment_id, rating, rated_at``: each user's latest rating of a comment."""
     marks = interactions.filter(F.col("interaction_kind").isin(COMMENT_KINDS) & F.col("target_id").isNotNull())
-    stored = marks.groupBy("user_id", F.col("target_id").alias("comment_id")).agg(
+    latest = marks.groupBy("user_id", F.col("target_id").alias("comment_id")).agg(
         F.max(F.struct("interaction_date", "interaction_id", "interaction_kind")).alias("__s"))
-    stored = stored.select("user_id", "comment_id",
-                           F.when(F.col("__s.interaction_kind") == "comment_like", F.lit("like"))
-                           .otherwise(F.lit("dislike")).alias("__srating"),
-                           F.col("__s.interaction_date").alias("__sdate"))
-    parsed, _ = parse_bodies(api_requests)
-    changes = route_changes(parsed, "/comment_interaction", {
+    return latest.select("user_id", "comment_id",
+                         F.when(F.col("__s.interaction_kind") == "comment_like", F.lit("like"))
+                         .otherwise(F.lit("dislike")).alias("rating"), F.col("__s.interaction_date").alias("rated_at"))
+
+
+def rating_changes(parsed: DataFrame) -> DataFrame:
+    return route_changes(parsed, "/comment_interaction", {
         "comment_id": long_field("comment_id"), "rating": field("type")}) \
         .filter(F.col("rating").isin("like", "dislike", "") & F.col("comment_id").isNotNull())
-    last = changes.groupBy("user_id", "comment_id").agg(_last(F.struct("rating", "ts")).alias("__l"))
+
+
+def apply_comment_ratings(interactions: DataFrame, api_requests: DataFrame) -> DataFrame:
+    """One rating per (user, comment) after the batch; an empty type removes it."""
+    stored = current_ratings(interactions).withColumnsRenamed({"rating": "__srating", "rated_at": "__sdate"})
+    parsed, _ = parse_bodies(api_requests)
+    last = rating_changes(parsed).groupBy("user_id", "comment_id").agg(_last(F.struct("rating", "ts")).alias("__l"))
     j = stored.join(last, ["user_id", "comment_id"], "full_outer")
     changed = F.col("__l").isNotNull()
     rating = F.when(changed, F.col("__l.rating")).otherwise(F.col("__srating"))
@@ -98,6 +105,44 @@ def apply_comment_ratings(interactions: DataFrame, api_requests: DataFrame) -> D
         .filter(F.col("rating") != "")
 
 
+def current_marks(interactions: DataFrame, kinds: list[str]) -> DataFrame:
+    """Marks of these kinds in an interactions table, each once with its latest date."""
+    return interactions.filter(F.col("interaction_kind").isin(kinds) & F.col("target_id").isNotNull()) \
+        .groupBy(*MARK_KEY).agg(F.max("interaction_date").alias("interaction_date"))
+
+
+def _mark_slot(kind: Column) -> Column:
+    """What a request replaces: a mark of the same kind, or either rating of a comment."""
+    return F.when(kind.isin(COMMENT_KINDS), F.lit("comment_rating")).otherwise(kind)
+
+
+def requested_marks(parsed: DataFrame) -> DataFrame:
+    """``slot, user_id, target_id, kind, ts, seq`` of all mark requests; ``kind`` is null where a mark is cleared."""
+    set_or_clear = interaction_changes(parsed).unionByName(list_reaction_changes(parsed)).select(
+        F.col("interaction_kind").alias("slot"), "user_id", "target_id",
+        F.when(F.col("condition"), F.col("interaction_kind")).alias("kind"), "ts", "seq")
+    rated = rating_changes(parsed).select(
+        F.lit("comment_rating").alias("slot"), "user_id", F.col("comment_id").alias("target_id"),
+        F.when(F.col("rating") != "", F.concat(F.lit("comment_"), "rating")).alias("kind"), "ts", "seq")
+    return set_or_clear.unionByName(rated).filter(F.col("target_id").isNotNull())
+
+
+def change_marks(interactions: DataFrame, requested: DataFrame, above: int | None = None) -> DataFrame:
+    """The whole interactions table after the ``requested`` marks.
+
+    All rows of a mark that is named by a request go; if its last request sets it, it comes back as one
+    row with a new id above ``above`` (by default the highest stored id). All other rows stay as they
+    are, repeats and rows without a user or target included.
+    """
+    key = ["slot", "user_id", "target_id"]
+    last = cut_lineage(requested.groupBy(*key).agg(_last(F.struct("kind", "ts")).alias("last")))
+    stay = interactions.withColumn("slot", _mark_slot(F.col("interaction_kind"))).join(last, key, "left_anti")
+    fresh = last.filter(F.col("last.kind").isNotNull()).select(
+        F.col("last.kind").alias("interaction_kind"), "user_id", "target_id", F.col("last.ts").alias("interaction_date"))
+    fresh = dense_ids(fresh, "interaction_id", max_id(interactions, "interaction_id") if above is None else above, MARK_KEY)
+    return stay.select(interactions.columns).unionByName(fresh.select(interactions.columns))
+
+
 def apply_soft_deletes(authors: DataFrame, texts: DataFrame, api_requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(authors, texts) with deleted flags set to the negation of the last submitted state."""
     parsed, _ = parse_bodies(api_requests)
@@ -242,59 +287,72 @@ def apply_comment_edits(comments: DataFrame, api_requests: DataFrame) -> DataFra
         else F.col(c) for c in comments.columns])
 
 
-def register_users(users: DataFrame, api_requests: DataFrame) -> DataFrame:
+def sign_ups(parsed: DataFrame) -> DataFrame:
+    """Sign-up requests with a name and an email, both lower-cased."""
+    return route_changes(parsed, "/create_user", {
+        "user_name": F.lower(field("user_name")), "user_email": F.lower(field("user_email"))},
+        require_user=False).filter(F.col("user_name").isNotNull() & F.col("user_email").isNotNull()) \
+        .select("seq", "ts", "user_name", "user_email")
+
+
+def register_users(users: DataFrame, api_requests: DataFrame, archive: DataFrame | None = None) -> DataFrame:
     """Accepted sign-ups with new ids; names and emails are lower-cased.
 
     In request order a sign-up is accepted unless its name or email is stored
-    or already accepted; a rejected one blocks nothing. Requests that come
-    first for both their name and their email are accepted in rounds, and the
-    requests they clash with are dropped, until none are left.
+    or already accepted; a rejected one blocks nothing. Ids lie above those of
+    ``users`` and of the deleted users in ``archive``.
     """
     parsed, _ = parse_bodies(api_requests)
-    req = route_changes(parsed, "/create_user", {
-        "user_name": F.lower(field("user_name")), "user_email": F.lower(field("user_email"))},
-        require_user=False).filter(F.col("user_name").isNotNull() & F.col("user_email").isNotNull())
-    names = users.select(F.col("user_name")).distinct()
-    emails = users.select(F.col("user_email")).distinct()
-    pending = cut_lineage(req.join(names, "user_name", "left_anti").join(emails, "user_email", "left_anti")
-                          .select("seq", "ts", "user_name", "user_email"))
-    accepted_parts = []
+    free = sign_ups(parsed).join(users.select("user_name"), "user_name", "left_anti") \
+        .join(users.select("user_email"), "user_email", "left_anti")
+    top = max(max_id(table, "user_id") for table in (users, archive) if table is not None)
+    return accept_sign_ups(free, top)
+
+
+def accept_sign_ups(requests: DataFrame, above: int) -> DataFrame:
+    """New users from sign-ups that only clash with each other, with ids above ``above``.
+
+    Requests that come first for both their name and their email are accepted
+    in rounds, and the requests they clash with are dropped, until none are left.
+    """
+    pending = cut_lineage(requests)
+    accepted = pending.limit(0)
     while not pending.isEmpty():  # the first pending request is accepted in every round
         by_name = pending.groupBy("user_name").agg(F.min("seq").alias("__n"))
         by_email = pending.groupBy("user_email").agg(F.min("seq").alias("__e"))
-        firsts = pending.join(by_name, "user_name").join(by_email, "user_email") \
-            .filter((F.col("seq") == F.col("__n")) & (F.col("seq") == F.col("__e"))).select(*pending.columns)
-        firsts = cut_lineage(firsts)
-        accepted_parts.append(firsts)
+        firsts = cut_lineage(pending.join(by_name, "user_name").join(by_email, "user_email")
+                             .filter((F.col("seq") == F.col("__n")) & (F.col("seq") == F.col("__e"))).select(*pending.columns))
+        accepted = accepted.unionByName(firsts)
         pending = cut_lineage(
             pending.join(firsts.select("user_name"), "user_name", "left_anti")
             .join(firsts.select("user_email"), "user_email", "left_anti"))
-    if not accepted_parts:
-        accepted = req.select("seq", "ts", "user_name", "user_email").limit(0)
-    else:
-        accepted = accepted_parts[0]
-        for part in accepted_parts[1:]:
-            accepted = accepted.unionByName(part)
-    numbered = dense_ids(accepted, "user_id", max_id(users, "user_id"), ["seq"])
+    numbered = dense_ids(accepted, "user_id", above, ["seq"])
     return numbered.select(F.col("seq").alias("request_seq"), "user_id", "user_name", "user_email",
                            F.lit("basic").alias("user_role"), utc_date("ts").alias("user_created"))
 
 
-def apply_user_updates(users: DataFrame, api_requests: DataFrame) -> DataFrame:
-    """Users after name, email and role changes; each field takes its last change."""
-    parsed, _ = parse_bodies(api_requests)
+USER_FIELDS = ["user_name", "user_email", "user_role"]
+
+
+def user_field_changes(parsed: DataFrame) -> DataFrame:
+    """``seq, ts, user_id, column, value`` of all requested name, email and role changes."""
     data = route_changes(parsed, "/update_user_data", {"column": field("column"), "value": field("value")}) \
         .filter(F.col("column").isin("user_name", "user_email"))
     roles = route_changes(parsed, "/update_user_role", {"target": long_field("target_user_id"),
                                                         "value": field("role")}, require_user=False) \
-        .select("seq", F.col("target").alias("user_id"), F.lit("user_role").alias("column"), "value")
-    ch = data.select("seq", "user_id", "column", "value").unionByName(roles)
-    last = ch.groupBy("user_id").agg(*[
+        .select("seq", "ts", F.col("target").alias("user_id"), F.lit("user_role").alias("column"), "value")
+    return data.unionByName(roles)
+
+
+def apply_user_updates(users: DataFrame, api_requests: DataFrame) -> DataFrame:
+    """Users after name, email and role changes; each field takes its last change."""
+    parsed, _ = parse_bodies(api_requests)
+    last = user_field_changes(parsed).groupBy("user_id").agg(*[
         F.max_by(F.struct("value"), F.when(F.col("column") == c, F.col("seq"))).alias(f"__{c}")
-        for c in ("user_name", "user_email", "user_role")])
+        for c in USER_FIELDS])
     j = users.join(last, "user_id", "left")
     return j.select(*[F.when(F.col(f"__{c}").isNotNull(), F.col(f"__{c}.value")).otherwise(F.col(c)).alias(c)
-                      if c in ("user_name", "user_email", "user_role") else F.col(c) for c in users.columns])
+                      if c in USER_FIELDS else F.col(c) for c in users.columns])
 
 
 def archive_users(users: DataFrame, sessions: DataFrame, api_requests: DataFrame,
@@ -553,22 +611,23 @@ def run_valid_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ok
 
 
-def run_apply_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def _write_marks(c: Catalog, route: str) -> DataFrame:
+    """Write the whole interactions table after the mark requests of one route."""
     from lectern.plans.snapshots import write_snapshot
-    c = Catalog(spark, data_dir)
-    return write_snapshot(apply_interactions(c.interactions, c.api_requests), "text_author_marks")
+    parsed, _ = parse_bodies(c.api_requests.filter(F.col("route") == route))
+    return write_snapshot(change_marks(c.interactions, requested_marks(parsed)), "interactions")
+
+
+def run_apply_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current_marks(_write_marks(Catalog(spark, data_dir), "/element_interaction"), TEXT_KINDS + AUTHOR_KINDS)
 
 
 def run_apply_list_reactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    from lectern.plans.snapshots import write_snapshot
-    c = Catalog(spark, data_dir)
-    return write_snapshot(apply_list_reactions(c.interactions, c.api_requests), "list_marks")
+    return current_marks(_write_marks(Catalog(spark, data_dir), "/user_list_interaction"), LIST_KINDS)
 
 
 def run_apply_comment_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    from lectern.plans.snapshots import write_snapshot
-    c = Catalog(spark, data_dir)
-    return write_snapshot(apply_comment_ratings(c.interactions, c.api_requests), "comment_ratings")
+    return current_ratings(_write_marks(Catalog(spark, data_dir), "/comment_interaction"))
 
 
 def run_apply_soft_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -629,11 +688,11 @@ def run_apply_user_updates(spark: SparkSession, data_dir: str) -> DataFrame:
         "user_id", "user_name", "user_email", "user_role")
 
 
-def run_archive_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    from lectern.plans.snapshots import read_if_written, write_snapshot
+def run_archive_users(spark: SparkSession, data_dir: str, archive: DataFrame | None = None) -> DataFrame:
+    """Users deleted by the requests; they are added to ``archive``, the users deleted before."""
+    from lectern.plans.snapshots import write_snapshot
     c = Catalog(spark, data_dir)
-    archived, archive, users, sessions = archive_users(c.users, c.user_sessions, c.api_requests,
-                                                       read_if_written(spark, "deleted_users"))
+    archived, archive, users, sessions = archive_users(c.users, c.user_sessions, c.api_requests, archive)
     write_snapshot(archive, "deleted_users")
     write_snapshot(users, "users")
     write_snapshot(sessions, "user_sessions")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FIELDS = "__fields"
-_BODY_MAP = T.MapType(T.StringType(), T.StringType())
+_BODY_MAPS = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
 _OBJECT_SHAPE = r"(?s)^\s*\{.*\}\s*$"
 
 
@@ -26,11 +26,12 @@ def parse_bodies(api_requests: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Fields are read as text: strings without quotes, numbers in decimal,
     booleans as 'true'/'false', JSON null as null and lists or objects as
-    compact JSON. A body that is not one complete JSON object is quarantined.
+    compact JSON. A body that is not one complete JSON object is quarantined;
+    it is read as the only item of a list, so text after the object is noticed.
     """
     reqs = dedupe_requests(api_requests)
-    parsed = F.when(F.col("body").rlike(_OBJECT_SHAPE), F.from_json(F.col("body"), _BODY_MAP))
-    with_fields = reqs.withColumn(FIELDS, parsed)
+    items = F.when(F.col("body").rlike(_OBJECT_SHAPE), F.from_json(F.concat(F.lit("["), "body", F.lit("]")), _BODY_MAPS))
+    with_fields = reqs.withColumn(FIELDS, F.when(F.size(items) == 1, items[0]))
     good = with_fields.filter(F.col(FIELDS).isNotNull())
     bad = with_fields.filter(F.col(FIELDS).isNull()).drop(FIELDS)
     return good, bad

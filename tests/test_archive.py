@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from lectern.operators import changes as X
-from lectern.plans.snapshots import read_current
+from lectern.plans.snapshots import read_current, read_if_written
 from lectern.sources.tables import Catalog
 
 
@@ -22,6 +22,6 @@ def test_archive_keeps_users_of_earlier_runs(spark, sf_small):
         folder = tempfile.mkdtemp(prefix="lectern-archive-")
         for name, table in [("users", c.users), ("user_sessions", c.user_sessions), ("api_requests", request)]:
             table.write.parquet(f"{folder}/{name}.parquet")
-        assert [r["user_id"] for r in X.run_archive_users(spark, folder).collect()] == [user["user_id"]]
+        assert [r["user_id"] for r in X.run_archive_users(spark, folder, read_if_written(spark, "deleted_users")).collect()] == [user["user_id"]]
     kept = [r["user_id"] for r in read_current(spark, "deleted_users").select("user_id").collect()]
     assert len(kept) == len(set(kept)) and {u["user_id"] for u in chosen} <= set(kept)

@@ -7,9 +7,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from lectern.functions.text import first_id, leading_integer
-from lectern.operators.changes import valid_changes
+from lectern.operators.changes import change_marks, valid_changes
 from lectern.operators.merge import append_with_ids
-from lectern.plans.batch import update_marks
 from lectern.sources.tables import Catalog
 
 
@@ -39,8 +38,9 @@ def test_marks_keep_their_ids(spark):
         (1, "checks", 5, 1, day), (2, "checks", 5, 1, day), (3, "watch", 5, 1, day), (4, "watch", None, 1, day),
         (9, "checks", 6, 2, day)],
         "interaction_id long, interaction_kind string, target_id long, user_id long, interaction_date timestamp")
-    after = spark.createDataFrame([
-        ("checks", 5, 1, day), ("checks", 6, 2, day + dt.timedelta(1)), ("favorites", 6, 2, day)],
-        "interaction_kind string, target_id long, user_id long, interaction_date timestamp")
-    found = {r["interaction_id"]: (r["interaction_kind"], r["target_id"]) for r in update_marks(stored, after).collect()}
+    asked = spark.createDataFrame([
+        ("watch", 1, 5, None, day, 1), ("checks", 2, 6, None, day, 2), ("checks", 2, 6, "checks", day + dt.timedelta(1), 3),
+        ("favorites", 2, 6, "favorites", day, 4)],
+        "slot string, user_id long, target_id long, kind string, ts timestamp, seq long")
+    found = {r["interaction_id"]: (r["interaction_kind"], r["target_id"]) for r in change_marks(stored, asked).collect()}
     assert found == {1: ("checks", 5), 2: ("checks", 5), 4: ("watch", None), 10: ("checks", 6), 11: ("favorites", 6)}

@@ -40,8 +40,9 @@ def unique_violations(name: str, df: DataFrame, column: str) -> DataFrame:
 
 
 def foreign_key_violations(name: str, df: DataFrame, column: str, ref: DataFrame, ref_col: str) -> DataFrame:
-    keys = ref.select(F.col(ref_col).alias(column)).filter(F.col(column).isNotNull()).distinct()
-    return df.filter(F.col(column).isNotNull()).select(column).join(keys, column, "left_anti").select(
+    """Distinct values without a match; a hot value is looked up once."""
+    keys = ref.select(F.col(ref_col).alias(column)).filter(F.col(column).isNotNull())
+    return df.filter(F.col(column).isNotNull()).select(column).distinct().join(keys, column, "left_anti").select(
         F.lit(name).alias("table_name"), F.lit("foreign_key").alias("rule"), F.lit(column).alias("column_name"),
         _v(column).alias("bad_value"))
 

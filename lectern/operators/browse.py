@@ -67,12 +67,18 @@ def _book_counts_for(page: DataFrame, texts: DataFrame) -> DataFrame:
     return hits.groupBy("author_id").agg(F.count(F.lit(1)).alias("book_cnt"))
 
 
+# Rows up to which a page is found by sorting the rows before it in one task.
+ROWS_IN_ONE_TASK = 10_000
+
+
 def browse_page(df: DataFrame, kind: str, filters: dict | None = None, sort: str | None = None,
                 order: str = "asc", page: int = 1, page_length: int = 20,
                 texts: DataFrame | None = None, book_counts: DataFrame | None = None) -> DataFrame:
     """One page of filtered rows sorted on ``sort`` (nulls last ascending, first descending).
 
-    Ties break on the id, so pages partition the result. Authors carry
+    Ties break on the id, so pages partition the result. Pages beyond the first
+    ``ROWS_IN_ONE_TASK`` rows are found by numbering ids and sort keys in many
+    tasks. Authors carry
     ``book_cnt`` (0 when none) from ``book_counts`` when given, else counted
     from ``texts`` for the page's authors only; texts carry a null ``book_cnt``.
     """
@@ -83,10 +89,15 @@ def browse_page(df: DataFrame, kind: str, filters: dict | None = None, sort: str
     offset = (page - 1) * page_length
     labelled = browse_filter(df, filters).select(
         F.col(id_col).alias("id"), label().alias("label"), *df.columns)
-    top = labelled.orderBy(*ordering).limit(offset + page_length)
-    w = Window.orderBy(*ordering)
-    paged = top.withColumn("position", F.row_number().over(w).cast("long")) \
-        .filter(F.col("position") > offset)
+    if offset + page_length <= ROWS_IN_ONE_TASK:
+        top = labelled.orderBy(*ordering).limit(offset + page_length)
+        w = Window.orderBy(*ordering)
+        paged = top.withColumn("position", F.row_number().over(w).cast("long")) \
+            .filter(F.col("position") > offset)
+    else:
+        numbered = global_positions(labelled.select(*{id_col, sort}), ordering, "position")
+        on_page = numbered.filter(F.col("position").between(offset + 1, offset + page_length)).select(id_col, "position")
+        paged = labelled.join(F.broadcast(on_page), id_col)  # at most a page of rows
     if kind == "authors":
         if book_counts is None:
             counts = _book_counts_for(paged, texts)

@@ -257,8 +257,12 @@ def comments_with_ratings(comments: DataFrame, interactions: DataFrame, users: D
 
     ``rank`` orders a target's comments newest first; it is computed in one
     range-partitioned order, so a target with very many comments is spread
-    over several tasks.
+    over several tasks. Only keys and dates are put in order, not the comments.
     """
+    ranks = group_positions(
+        comments.select("comment_id", "user_id", "comment_type", "comment_type_id", "comment_created_at")
+        .join(users.select("user_id"), "user_id", "left_semi"),
+        ["comment_type", "comment_type_id"], [F.col("comment_created_at").desc(), F.col("comment_id").desc()], "rank")
     ratings = kind_counts(interactions, COMMENT_KINDS, ["likes", "dislikes"], key="comment_id")
     viewer = interactions.filter((F.col("user_id") == user_id) & F.lit(user_id != 0)
                                  & F.col("interaction_kind").isin(COMMENT_KINDS) & F.col("target_id").isNotNull()) \
@@ -277,8 +281,7 @@ def comments_with_ratings(comments: DataFrame, interactions: DataFrame, users: D
         F.coalesce("dislikes", F.lit(0)).cast("long").alias("dislikes"),
         F.when(F.col("__l"), F.lit("like")).when(F.col("__d"), F.lit("dislike")).alias("user_interaction"),
         "author_id")
-    return group_positions(out, ["comment_type", "comment_type_id"],
-                           [F.col("comment_created_at").desc(), F.col("comment_id").desc()], "rank")
+    return out.join(ranks.select("comment_id", "rank"), "comment_id")
 
 
 COMMENTS_WITH_RATINGS_SQL = """
@@ -311,21 +314,41 @@ def sibling_ranks(comments: DataFrame) -> DataFrame:
                            "sibling_rank").drop("__sib")
 
 
+def without_circles(comments: DataFrame) -> DataFrame:
+    """Comments less those that reply to each other in a circle and the replies below them.
+
+    A circle needs a comment that replies to itself or to one with a higher id. Only if there is one are
+    all comments followed up to their roots, by ids alone: one step, then two, then four. A comment at
+    some distance from its root has a parent one step nearer, so once a round reaches no further root,
+    what is left leads to none.
+    """
+    if comments.filter(F.col("parent_comment_id") >= F.col("comment_id")).isEmpty():
+        return comments
+    stored = comments.select(F.col("comment_id").alias("up"), F.lit(True).alias("known"))
+    up = comments.select("comment_id", F.col("parent_comment_id").alias("up")).join(stored, "up", "left")
+    up = cut_lineage(up.select("comment_id", F.when(F.col("known"), F.col("up")).alias("up")))  # a missing parent ends a chain
+    left, before = up.filter(F.col("up").isNotNull()).count(), None
+    while left and left != before:
+        above = up.select(F.col("comment_id").alias("up"), F.col("up").alias("next"))
+        up = cut_lineage(up.join(above, "up", "left").select("comment_id", F.col("next").alias("up")))
+        left, before = up.filter(F.col("up").isNotNull()).count(), left
+    return comments.join(up.filter(F.col("up").isNotNull()), "comment_id", "left_anti") if left else comments
+
+
 def comment_threads(comments: DataFrame) -> DataFrame:
     """Reply forests as flat rows (comment, target, root_id, depth, path).
 
-    Pointer doubling: every comment starts with a jump to its parent and a
+    Circles of replies are taken out first. Then pointer doubling: every comment starts with a jump to its parent and a
     path segment holding its own sibling rank. Each round, a comment whose
     jump is unresolved takes over its ancestor's jump and prepends the
     ancestor's segment, so the chain to the root is walked in about
     log2(depth) rounds whatever the depth. A chain that meets a missing
-    parent or a reply on another target is invalid, and a chain still
-    unresolved once the jump length exceeds the row count is a cycle. Each
+    parent or a reply on another target is invalid. Each
     round is checkpointed so the plan does not grow. In late rounds many
     comments jump to the root of a large thread; that key's shuffle partition
     is split by AQE's skew-join handling rather than by a per-round top-k.
     """
-    ranked = sibling_ranks(comments)
+    ranked = sibling_ranks(without_circles(comments))
     nodes = ranked.select("comment_id", "parent_comment_id", "comment_type", "comment_type_id", "sibling_rank")
     parents = nodes.select(F.col("comment_id").alias("parent_comment_id"), F.col("comment_type").alias("__pt"),
                            F.col("comment_type_id").alias("__pid"), F.lit(True).alias("__found"))
@@ -340,12 +363,7 @@ def comment_threads(comments: DataFrame) -> DataFrame:
         F.array(F.col("sibling_rank").cast("int")).alias("path"),
         edge_ok.alias("ok"))
     state = cut_lineage(state)
-    total = state.count()
-    span = 1
-    while span <= total:
-        pending = state.filter(F.col("jump").isNotNull() & F.col("ok"))
-        if pending.limit(1).count() == 0:
-            break
+    while not (pending := state.filter(F.col("jump").isNotNull() & F.col("ok"))).isEmpty():
         anc = state.select(F.col("comment_id").alias("jump"), F.col("jump").alias("__aj"),
                            F.col("root_id").alias("__ar"), F.col("depth").alias("__ad"),
                            F.col("path").alias("__ap"), F.col("ok").alias("__aok"))
@@ -357,7 +375,6 @@ def comment_threads(comments: DataFrame) -> DataFrame:
             (F.col("ok") & F.coalesce(F.col("__aok"), F.lit(False))).alias("ok"))
         settled = state.join(pending.select("comment_id"), "comment_id", "left_anti")
         state = cut_lineage(settled.unionByName(moved))
-        span *= 2
     out = state.filter(F.col("jump").isNull() & F.col("ok") & F.col("root_id").isNotNull())
     return out.select("comment_id", "comment_type", "comment_type_id", "root_id",
                       F.col("depth").cast("int").alias("depth"), "path")

@@ -189,3 +189,12 @@ def test_search_ranked_matches_sql(spark, kind, query, folder):
     c = Catalog(spark, d)
     df = c.texts if kind == "texts" else c.authors
     assert_same(S.search_ranked(df, kind, query), d, S.search_ranked_sql(kind, query))
+
+
+def test_deep_pages_equal_shallow_ones(spark, sf_small, monkeypatch):
+    from lectern.sources.tables import Catalog
+    c = Catalog(spark, sf_small)
+    page = lambda: [tuple(r) for r in B.browse_page(c.texts, "texts", {}, "text_language", "desc", 3, 7).orderBy("position").collect()]
+    shallow = page()
+    monkeypatch.setattr(B, "ROWS_IN_ONE_TASK", 10)
+    assert page() == shallow and [r[1] for r in shallow] == list(range(15, 22))

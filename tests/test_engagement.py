@@ -69,6 +69,15 @@ def test_threads_deep_chain(spark):
     assert got[29] == 28 and len(got) == 29
 
 
+def test_circles_stop_at_once_beside_a_deep_thread(spark):
+    """A thread of 300 replies, with circles and replies below them that no path may follow."""
+    rows = [(1, None, 1, 0)] + [(i, i - 1, 1, i) for i in range(2, 300)] + [(500, 502, 1, 1), (501, 500, 1, 2), (502, 501, 1, 3), (503, 502, 1, 4), (504, 504, 1, 5)]
+    c = _comments(spark, rows)
+    assert {r.comment_id for r in E.without_circles(c).collect()} == set(range(1, 300))
+    found = E.comment_threads(c).collect()
+    assert len(found) == 299 and all(len(r.path) == r.depth + 1 for r in found)
+
+
 def test_age_string(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 1, 1, 23, 0), dt.datetime(2024, 1, 2, 1, 0)),
                                 (dt.datetime(2024, 1, 2, 0, 30), dt.datetime(2024, 1, 2, 5, 45))],

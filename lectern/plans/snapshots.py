@@ -9,6 +9,7 @@ version of a table is its newest complete version.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from lectern.session import new_snapshot_path, output_root
 
@@ -56,3 +57,24 @@ def read_current(spark: SparkSession, table: str) -> DataFrame:
     if not versions:
         raise FileNotFoundError(f"no version of {table} under {output_root(spark)}")
     return spark.read.parquet(versions[-1])
+
+
+RELEASES = "releases"
+_RELEASE = T.StructType([T.StructField(name, T.StringType()) for name in ("table_name", "path")])
+
+
+def publish(tables: dict[str, DataFrame]) -> DataFrame:
+    """Make stored tables current together and return ``table_name, path`` of the new release.
+
+    A release is one small table that names a version of each table, so readers see either all new
+    versions or all old ones. A job that fails before this step leaves the last release as it was.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    rows = [(name, table.inputFiles()[0].rsplit("/", 1)[0]) for name, table in sorted(tables.items())]
+    return write_snapshot(spark.createDataFrame(rows, _RELEASE).coalesce(1), RELEASES)
+
+
+def read_release(spark: SparkSession) -> dict[str, DataFrame]:
+    """The tables of the newest release; empty before the first one."""
+    release = read_if_written(spark, RELEASES)
+    return {} if release is None else {r["table_name"]: spark.read.parquet(r["path"]) for r in release.collect()}

@@ -14,18 +14,24 @@ blocks, and only the blocks with the largest cosines are searched for the neares
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.llm.inputs import in_fold, labelled_texts, read_table
+from lectern.llm.warc import storage
+from lectern.session import new_snapshot_path
 
 WORD = re.compile(r"[^\W\d_]+")
 STEM = 5
@@ -34,6 +40,8 @@ BLOCK = 64
 COMMON = 256
 #: Texts compared at once.
 GROUP = 64
+#: Bytes of one stored piece of the index.
+PART_BYTES = 32 << 20
 #: Weight of a term that tells nothing about toxicity, against 1 for one that surely does.
 PLAIN = 0.05
 #: Evidence, in nats, at which a term has half of the weight that it can gain.
@@ -170,33 +178,59 @@ class ExampleIndex:
         return out
 
 
-def fit_examples(docs: DataFrame, labels: DataFrame, folds: int = 3, held: int = 1, sample: int = 30_000) -> ExampleIndex:
-    """Index at most about ``sample`` labelled texts by ``labels.toxic``, with all their terms."""
+def fit_examples(docs: DataFrame, labels: DataFrame, folds: int = 3, held: int = 1, sample: int = 30_000) -> str:
+    """Index at most about ``sample`` labelled texts by ``labels.toxic``, with all their terms.
+
+    The index is built by one task, from no more than the sample, and stored in the returned folder, so
+    it never passes through the driver. ``load_index`` reads it.
+    """
     chosen = labelled_texts(docs, labels, "toxic", folds, held, sample)
+    kinds = pa.schema([("doc_id", pa.int64()), ("label", pa.int32()), ("codes", pa.list_(pa.int64())), ("times", pa.list_(pa.int32()))])
 
-    def code(batches):
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, codes, times = code_terms([terms_of(text) for text in batch.column("text").to_pylist()])
             bounds = np.append(0, np.cumsum(sizes)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("label"), pa.ListArray.from_arrays(bounds, codes),
-                 pa.ListArray.from_arrays(bounds, times)], ["doc_id", "label", "codes", "times"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label"), pa.ListArray.from_arrays(bounds, codes),
+                                              pa.ListArray.from_arrays(bounds, times)], schema=kinds)
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        data = memoryview(pickle.dumps(index_of(pa.Table.from_batches(batches, kinds)), 5))
+        for part, start in enumerate(range(0, len(data), PART_BYTES)):
+            yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([data[start:start + PART_BYTES]], pa.binary())], ["part", "data"])
+
+    coded = chosen.select(F.col("doc_id").cast("long").alias("doc_id"), "label", "text") \
+        .mapInArrow(code, "doc_id long, label int, codes array<long>, times array<int>")
+    path = new_snapshot_path(docs.sparkSession, "toxicity_examples")
+    coded.repartition(1).mapInArrow(build, "part long, data binary").write.parquet(path)
+    return path
 
-    rows = chosen.select(F.col("doc_id").cast("long").alias("doc_id"), "label", "text") \
-        .mapInArrow(code, "doc_id long, label int, codes array<long>, times array<int>").toArrow()
-    sizes = pc.list_value_length(rows["codes"]).to_numpy()
-    return ExampleIndex.build(rows["doc_id"].to_numpy(), rows["label"].to_numpy().astype(float), sizes,
-                              *(pc.list_flatten(rows[c]).to_numpy() for c in ("codes", "times")))
 
+def index_of(rows: pa.Table) -> ExampleIndex:
+    codes, times = (pc.list_flatten(rows[c]).to_numpy() for c in ("codes", "times"))
+    return ExampleIndex.build(rows["doc_id"].to_numpy(), rows["label"].to_numpy().astype(float),
+                              pc.list_value_length(rows["codes"]).to_numpy(), codes, times)
 
-def scorer(spark: SparkSession, index: ExampleIndex):
-    """A function from a text column to ``struct<score, terms, examples>``; a null text is an empty one."""
-    shared = spark.sparkContext.broadcast(index)
 
+@lru_cache(maxsize=1)
+def load_index(path: str) -> ExampleIndex:
+    """The stored index; a Python worker reads it once."""
+    store, folder = storage(path)
+    parts = parquet.read_table(folder, filesystem=store).sort_by("part")["data"]
+    if not len(parts):  # no labelled text, so no task built an index
+        return ExampleIndex.build(*[np.empty(0, kind) for kind in (np.int64, float, np.int64, np.int64, np.int32)])
+    return pickle.loads(b"".join(part.as_buffer() for part in parts))
+
+
+def scorer(path: str):
+    """A function from a text column to ``struct<score, terms, examples>``; a null text is an empty one.
+
+    ``path`` is the folder of the stored examples, which all machines must be able to read.
+    """
     @F.arrow_udf("score double, terms array<string>, examples array<long>")
     def score(texts: pa.Array) -> pa.Array:
-        texts = texts.fill_null("").to_pylist()
-        rows = [row for i in range(0, len(texts), GROUP) for row in shared.value.score(texts[i:i + GROUP])]
+        index, texts = load_index(path), texts.fill_null("").to_pylist()
+        rows = [row for i in range(0, len(texts), GROUP) for row in index.score(texts[i:i + GROUP])]
         return pa.StructArray.from_arrays(
             [pa.array([r[0] for r in rows], pa.float64()), pa.array([r[1] for r in rows], pa.list_(pa.string())),
              pa.array([r[2] for r in rows], pa.list_(pa.int64()))], ["score", "terms", "examples"])
@@ -212,7 +246,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 3, held: int
     nearest labelled texts.
     Fold ``held`` is never learned from.
     """
-    score = scorer(docs.sparkSession, fit_examples(docs, labels, folds, held))
+    score = scorer(fit_examples(docs, labels, folds, held))
     scored = docs.select("doc_id", in_fold(F.col("doc_id"), folds, held).alias("held_out"), score("text").alias("found"))
     return scored.select("doc_id", "held_out", "found.score",
                          (F.col("found.score") >= threshold).cast("int").alias("predicted"),

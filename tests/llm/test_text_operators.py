@@ -110,7 +110,7 @@ def test_a_rare_insult_counts(spark):
         insult = "blackguard" if i in (5, 105, 205, 305, 405) else "scoundrel" if i % 5 == 1 else None
         rows.append((i, " ".join(words + [insult] * 3 if insult else words), int(insult is not None)))
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    index = toxicity.fit_examples(docs, docs.where("doc_id != 5"), folds=1000, held=999)
+    index = toxicity.load_index(toxicity.fit_examples(docs, docs.where("doc_id != 5"), folds=1000, held=999))
     rare, clean = index.score([rows[5][1], rows[7][1]])
     assert rare[0] >= 0.7 and {105, 205, 305, 405} <= set(rare[2]) and clean[0] < 0.3
 

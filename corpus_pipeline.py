@@ -28,7 +28,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below 0.7."""
     docs = docs.select(COLUMNS)
-    score = toxicity.scorer(spark, toxicity.fit_examples(docs, read_table(spark, data_dir, "labels")))
+    score = toxicity.scorer(toxicity.fit_examples(docs, read_table(spark, data_dir, "labels")))
     return docs.withColumn("found", score("text")).where(F.col("found.score") < 0.7).select(COLUMNS)
 
 

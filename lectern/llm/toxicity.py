@@ -19,7 +19,6 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -212,9 +211,8 @@ def index_of(rows: pa.Table) -> ExampleIndex:
                               pc.list_value_length(rows["codes"]).to_numpy(), codes, times)
 
 
-@lru_cache(maxsize=1)
 def load_index(path: str) -> ExampleIndex:
-    """The stored index; a Python worker reads it once."""
+    """The stored index."""
     store, folder = storage(path)
     parts = parquet.read_table(folder, filesystem=store).sort_by("part")["data"]
     if not len(parts):  # no labelled text, so no task built an index
@@ -225,15 +223,18 @@ def load_index(path: str) -> ExampleIndex:
 def scorer(path: str):
     """A function from a text column to ``struct<score, terms, examples>``; a null text is an empty one.
 
-    ``path`` is the folder of the stored examples, which all machines must be able to read.
+    ``path`` is the folder of the stored examples, which all machines must be able to read. A task
+    holds them only while it runs, so they take no memory from later stages.
     """
     @F.arrow_udf("score double, terms array<string>, examples array<long>")
-    def score(texts: pa.Array) -> pa.Array:
-        index, texts = load_index(path), texts.fill_null("").to_pylist()
-        rows = [row for i in range(0, len(texts), GROUP) for row in index.score(texts[i:i + GROUP])]
-        return pa.StructArray.from_arrays(
-            [pa.array([r[0] for r in rows], pa.float64()), pa.array([r[1] for r in rows], pa.list_(pa.string())),
-             pa.array([r[2] for r in rows], pa.list_(pa.int64()))], ["score", "terms", "examples"])
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        index = load_index(path)
+        for batch in batches:
+            texts = batch.fill_null("").to_pylist()
+            rows = [row for i in range(0, len(texts), GROUP) for row in index.score(texts[i:i + GROUP])]
+            yield pa.StructArray.from_arrays(
+                [pa.array([r[0] for r in rows], pa.float64()), pa.array([r[1] for r in rows], pa.list_(pa.string())),
+                 pa.array([r[2] for r in rows], pa.list_(pa.int64()))], ["score", "terms", "examples"])
 
     return score
 

@@ -74,6 +74,19 @@ def evidence(texts: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
     return np.where(part > share, np.maximum(surprise, 0), 0.0)
 
 
+def slices(length: int, step: int = 1 << 20) -> list[slice]:
+    """Pieces in which long arrays are worked on, so that NumPy's wider copies of them stay small."""
+    return [slice(start, start + step) for start in range(0, length, step)]
+
+
+def tally(at: np.ndarray, size: int, weights: np.ndarray | None = None) -> np.ndarray:
+    """How often each number occurs, or the sum of its weights."""
+    total = np.zeros(size, np.int64 if weights is None else float)
+    for part in slices(len(at)):
+        total += np.bincount(at[part], None if weights is None else weights[part], size)
+    return total
+
+
 @dataclass
 class ExampleIndex:
     """All labelled examples, with the weights of all their terms."""
@@ -95,31 +108,41 @@ class ExampleIndex:
     def build(cls, ids: np.ndarray, toxic: np.ndarray, sizes: np.ndarray, codes: np.ndarray,
               times: np.ndarray) -> ExampleIndex:
         """From the examples' ids and labels, and their terms as ``code_terms`` returns them."""
-        known = np.unique(codes)
-        term = np.searchsorted(known, codes).astype(np.int32)
+        known = np.unique(np.concatenate([np.unique(codes[part]) for part in slices(len(codes))] or [codes]))
+        term = np.empty(len(codes), np.int32)
+        for part in slices(len(codes)):
+            term[part] = np.searchsorted(known, codes[part])
+        del codes
         order = np.argsort(ids, kind="stable")  # equally near examples are taken by id
         place = np.repeat(np.argsort(order).astype(np.int32), sizes)
         ids, toxic, sizes = ids[order], toxic[order], sizes[order]
-        texts = np.bincount(term, minlength=len(known))
-        marked = np.bincount(term, toxic[place], minlength=len(known))
+        texts = tally(term, len(known))
+        marked = tally(term[toxic[place] > 0], len(known)) if len(known) else texts
         sure = evidence(texts, marked, toxic.mean() if len(ids) else 0.0)
         gain = (np.log((1 + len(ids)) / (1 + texts)) + 1) * (PLAIN + sure / (sure + HALF_SURE))
         marks = (sure > np.log(len(known) + 1)) & (marked >= 0.5 * texts)
 
         weights = np.log(times, dtype=np.float32)
+        del times
         weights += 1
         weights *= gain.astype(np.float32)[term]
-        length = np.sqrt(np.bincount(place, weights ** 2, minlength=len(ids)))
+        length = np.sqrt(tally(place, len(ids), weights ** 2))
         weights /= length.astype(np.float32)[place]
         common = np.argsort(-texts, kind="stable")[:COMMON]
         column = np.full(len(known), -1, np.int32)
         column[common] = np.arange(len(common))
         matrix = np.zeros((len(common), -(-len(ids) // BLOCK) * BLOCK), np.float32)
         dense = column[term] >= 0
-        matrix[column[term[dense]], place[dense]] = weights[dense]
+        for part in slices(len(term)):
+            inside = dense[part]
+            matrix[column[term[part][inside]], place[part][inside]] = weights[part][inside]
         term, place, weights = term[~dense], place[~dense], weights[~dense]
-        order = np.argsort(term, kind="stable")
-        starts = np.append(0, np.cumsum(np.bincount(term, minlength=len(known))))
+        order = []
+        for part in slices(len(known), len(known) // 16 + 1):
+            inside = np.flatnonzero((term >= part.start) & (term < part.stop)).astype(np.int32)
+            order.append(inside[np.argsort(term[inside], kind="stable")])
+        order = np.concatenate(order or [term])
+        starts = np.append(0, np.cumsum(tally(term, len(known))))
         rate = (toxic.sum() + 1) / (len(ids) + 20)
         without = toxic[sizes == 0]
         return cls(known, gain, marks, column, matrix, starts, place[order], weights[order], ids, toxic,
@@ -194,30 +217,38 @@ def fit_examples(docs: DataFrame, labels: DataFrame, folds: int = 3, held: int =
                                               pa.ListArray.from_arrays(bounds, times)], schema=kinds)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        data = memoryview(pickle.dumps(index_of(pa.Table.from_batches(batches, kinds)), 5))
-        for part, start in enumerate(range(0, len(data), PART_BYTES)):
-            yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([data[start:start + PART_BYTES]], pa.binary())], ["part", "data"])
+        data = memoryview(pickle.dumps(index_of(batches), 5))
+        for part in slices(len(data), PART_BYTES):
+            yield pa.RecordBatch.from_arrays([pa.array([part.start]), pa.array([data[part]], pa.binary())], ["start", "data"])
 
     coded = chosen.select(F.col("doc_id").cast("long").alias("doc_id"), "label", "text") \
         .mapInArrow(code, "doc_id long, label int, codes array<long>, times array<int>")
     path = new_snapshot_path(docs.sparkSession, "toxicity_examples")
-    coded.repartition(1).mapInArrow(build, "part long, data binary").write.parquet(path)
+    coded.repartition(1).mapInArrow(build, "start long, data binary").write.parquet(path)
     return path
 
 
-def index_of(rows: pa.Table) -> ExampleIndex:
-    codes, times = (pc.list_flatten(rows[c]).to_numpy() for c in ("codes", "times"))
-    return ExampleIndex.build(rows["doc_id"].to_numpy(), rows["label"].to_numpy().astype(float),
-                              pc.list_value_length(rows["codes"]).to_numpy(), codes, times)
+def index_of(batches: Iterator[pa.RecordBatch]) -> ExampleIndex:
+    """The index of coded examples. Each column's pieces are let go once they are joined."""
+    columns = [[np.empty(0, kind)] for kind in (np.int64, float, np.int64, np.int64, np.int32)]
+    for batch in batches:
+        sizes = pc.list_value_length(batch["codes"])
+        parts = batch["doc_id"], batch["label"], sizes, batch["codes"].flatten(), batch["times"].flatten()
+        for column, part in zip(columns, parts):
+            column.append(part.to_numpy().astype(column[0].dtype))
+    join = lambda: np.concatenate(columns.pop(0))
+    return ExampleIndex.build(join(), join(), join(), join(), join())
 
 
 def load_index(path: str) -> ExampleIndex:
     """The stored index."""
     store, folder = storage(path)
-    parts = parquet.read_table(folder, filesystem=store).sort_by("part")["data"]
+    parts = parquet.read_table(folder, filesystem=store).sort_by("start")["data"]
     if not len(parts):  # no labelled text, so no task built an index
         return ExampleIndex.build(*[np.empty(0, kind) for kind in (np.int64, float, np.int64, np.int64, np.int32)])
-    return pickle.loads(b"".join(part.as_buffer() for part in parts))
+    data = b"".join(part.as_buffer() for part in parts)
+    del parts
+    return pickle.loads(data)
 
 
 def scorer(path: str):

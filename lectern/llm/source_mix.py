@@ -70,10 +70,9 @@ def take_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float =
     The mix is one number for each source, so it is applied to the rows by their hash.
     """
     budgets = _budgets(_measured(docs), weights, share, repeats).select(F.col("source").alias("of"), "whole", "reached")
-    marked = docs.withColumn("mark", mark())
-    taken = marked.join(budgets, marked["source"].eqNullSafe(budgets["of"])).withColumn("copies", copies())
-    return taken.withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))) \
-        .select([docs[c] for c in docs.columns])
+    marked = docs.select(F.struct("*").alias("row"), F.col("source").alias("by"), mark().alias("mark"))  # column names cannot clash
+    taken = marked.join(budgets, marked["by"].eqNullSafe(budgets["of"])).withColumn("copies", copies())
+    return taken.withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))).select("row.*")
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE,

@@ -96,6 +96,13 @@ def test_mix_comes_near_its_targets(docs):
     assert taken == +want
 
 
+def test_mix_takes_rows_whatever_their_columns_are_called(docs):
+    clashing = docs.withColumns({name: docs["class_id"] for name in ("whole", "reached", "of", "mark", "by", "row", "copies", "left")})
+    taken = source_mix.take_mix(clashing)
+    assert taken.columns == clashing.columns
+    assert sorted(map(str, taken.select(docs.columns).collect())) == sorted(map(str, source_mix.take_mix(docs).collect()))
+
+
 def test_fingerprints(docs):
     rows = fingerprints.edited_fingerprints(docs).collect()
     ordered = sorted(((r["doc_id"], r["text"] or "") for r in docs.collect()), key=lambda r: (r[0] is not None, r[0] or 0, r[1]))

@@ -1,7 +1,7 @@
 """Write pages to WARC archives, the same bytes on every run, and read them back.
 
-Records are sorted by page id and cut into ranges of ids (shards) by their exact positions. One task
-writes a shard, each record as a gzip member of its own, and starts a new file when the compressed
+Records are sorted by page id and cut into ranges of ids (shards) by the bytes of all pages before them.
+One task writes a shard, each record as a gzip member of its own, and starts a new file when the compressed
 size is reached. Headers and digests are made anew from the payload. A file is written under a
 temporary name and renamed when complete; the manifest, written last, names the files that count, so
 what a lost task leaves behind is never read, and a repeated task writes the same files again.
@@ -20,14 +20,14 @@ import zlib
 from collections.abc import Iterator
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lectern.llm.inputs import range_of, read_table
-from lectern.operators.ordering import global_positions
-from lectern.session import new_snapshot_path
+from lectern.llm.inputs import read_table
+from lectern.session import cut_lineage, new_snapshot_path
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 FIRST_ID = -2 ** 63  # the place of a null id
@@ -89,6 +89,24 @@ class ArchiveFile:
         return self.name, self.records, self.bytes
 
 
+def shard_starts(sizes: DataFrame, shard_bytes: int) -> np.ndarray:
+    """The first id of each shard, given ``sizes(at, bytes)``. Pages of one id stay together.
+
+    A shard ends with the page that fills it. Only one number for each shard is collected.
+    """
+    parts = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Stored, so that a repeated task cannot move the borders between the parts.
+    sizes = cut_lineage(sizes.groupBy("at").agg(F.sum("bytes").alias("bytes")).repartitionByRange(parts, "at")
+                        .withColumn("part", F.spark_partition_id()))
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.groupBy("part").agg(F.sum("bytes").alias("whole")) \
+        .select("part", F.coalesce(F.sum("whole").over(earlier.orderBy("part")), F.lit(0)).alias("parts_before"))
+    reached = sizes.join(F.broadcast(before), "part").withColumn(
+        "reached", F.col("parts_before") + F.coalesce(F.sum("bytes").over(earlier.partitionBy("part").orderBy("at")), F.lit(0)))
+    starts = reached.groupBy(F.floor(F.col("reached") / shard_bytes)).agg(F.min("at").alias("start"))
+    return np.sort(np.array([r["start"] for r in starts.select("start").collect()] or [0], np.int64))
+
+
 def write_archives(pages: DataFrame, folder: str, shard_bytes: int = 64 << 20, roll_bytes: int = 16 << 20,
                    least_shared: int = 100, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """Write ``pages(page_id, url, html)`` under ``folder`` and return the manifest that was written there.
@@ -106,18 +124,18 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = 64 << 20, r
         F.min("page_id").alias("refers_to"), F.max("page_id").alias("last")).where(F.col("last") > F.col("refers_to"))
     repeats = digests.join(first, "digest").where(F.col("page_id") > F.col("refers_to")).distinct()
 
-    total = digests.agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("bytes")).first()
-    shards = max(1, -(-(total["bytes"] or 0) // shard_bytes))
-    each = max(1, -(-total["n"] // shards))
-    placed = global_positions(rows.select("at"), ["at"], "place", start=0)
-    starts = sorted({r["at"] for r in placed.where(F.col("place") % each == 0).select("at").collect()}) or [0]
+    starts = spark.sparkContext.broadcast(shard_starts(digests.select("at", "bytes"), shard_bytes))
+
+    @F.arrow_udf("int")
+    def shard_of(at: pa.Array) -> pa.Array:
+        return pa.array(np.maximum(np.searchsorted(starts.value, at.to_numpy(), "right") - 1, 0), pa.int32())
 
     # A page's reference travels as a row of its own, just before the page, so pages are shuffled once.
     both = rows.select("at", "page_id", "url", "html", F.lit(None).cast("long").alias("refers_to"),
                        F.sha2(payload, 256).alias("digest"), F.lit(1).alias("kind")) \
         .unionByName(repeats.select("at", "page_id", F.lit(None).cast("string").alias("url"),
                                     F.lit(None).cast("string").alias("html"), "refers_to", "digest", F.lit(0).alias("kind")))
-    sorted_rows = (both.withColumn("shard", range_of(F.col("at"), starts)).repartition(len(starts), "shard")
+    sorted_rows = (both.withColumn("shard", shard_of("at")).repartitionById(len(starts.value), "shard")
                    .sortWithinPartitions("shard", "at", "digest", "kind", "url"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,10 +6,15 @@ nearest pivots; a long list is cut into blocks and all pairs of blocks are compa
 tasks. Candidates are verified by their exact cosine. A pair found under several pairs of pivots
 counts only under the first. No pair leaves its task: a task returns, for each vector, how many
 links it has there and the smallest vector it reaches there.
+
+The number of pivots grows with the square root of the number of vectors, and that of their pairs with
+the number itself, so lists stay short and ten times the vectors give about ten times the comparisons.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +26,17 @@ from lectern.session import cut_lineage
 
 #: Vectors of one block; a task compares two blocks.
 BLOCK = 2048
+#: The least number of pivots, which serves so many vectors.
+PIVOTS, SERVED = 64, 6_000
+
+
+def index_size(vectors: int) -> tuple[int, int]:
+    """Number of pivots for so many vectors, and under how many of the nearest a vector is filed.
+
+    Among more pivots, close vectors agree less often on the nearest few, so slightly more are taken.
+    """
+    pivots = max(PIVOTS, round(PIVOTS * math.sqrt(vectors / SERVED)))
+    return pivots, 3 + int(math.log(pivots, 16))
 
 
 def choose_pivots(vectors: DataFrame, most: int, sample: int) -> dict[int, np.ndarray]:
@@ -78,14 +94,13 @@ def compare(cell: pd.DataFrame, threshold: float) -> pd.DataFrame:
     return found[(found.links > 0) | (found.least < found.rep)]
 
 
-def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, pivots: int = 64, nearest: int = 4,
-                           sample: int = 4_000) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, sample: int = 4_000) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``vectors(vec_id, embedding)``.
 
     Vectors link if their cosine, in double precision, is at least ``threshold``; vectors that are
     null, zero or hold null or non-finite components, and vectors of different lengths, don't. Equal
-    vectors are compared once and count as often as they occur. Pivots come from a bounded sample;
-    every vector is indexed.
+    vectors are compared once and count as often as they occur. Pivots come from a sample of
+    about ``sample`` vectors, or of four for each pivot if that is more; every vector is indexed.
     """
     spark = vectors.sparkSession
     usable = (F.size("embedding") > 0) & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x)
@@ -93,7 +108,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, pivots:
     rows = vectors.select("vec_id", F.when(usable, F.col("embedding").cast("array<double>")).alias("embedding"))
     distinct = cut_lineage(rows.where(F.col("embedding").isNotNull() & F.col("vec_id").isNotNull()).groupBy("embedding")
                            .agg(F.min("vec_id").alias("rep"), F.count(F.lit(1)).alias("copies")))
-    points = spark.sparkContext.broadcast(choose_pivots(distinct, pivots, sample))
+    pivots, nearest = index_size(distinct.count())
+    points = spark.sparkContext.broadcast(choose_pivots(distinct, pivots, max(sample, 4 * pivots)))
 
     def describe(batches):
         for batch in batches:
@@ -104,7 +120,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, pivots:
                     near = np.tile([0, 1], (len(part), 1))
                 else:
                     close = unit(np.stack(part.embedding).astype(float)) @ known.T
-                    near = np.argsort(-close, axis=1, kind="stable")[:, :nearest]
+                    most = min(nearest, close.shape[1])
+                    near = np.argpartition(-close, most - 1, axis=1)[:, :most]
                     if near.shape[1] < 2:
                         near = np.tile([0, 1], (len(part), 1))
                 yield part.assign(nearest=list(near.astype(np.int32)))

@@ -145,6 +145,37 @@ def test_archives_give_the_pages_back(spark, tmp_path):
         assert (tmp_path / "archives" / name).read_bytes() == (tmp_path / "again" / name).read_bytes()
 
 
+def test_shards_hold_equal_bytes_and_whole_ids(spark):
+    pick = random.Random(8)
+    rows = [(pick.randrange(-400, 400), pick.choice([0, 10, 90, 700])) for _ in range(1500)]
+    starts = warc.shard_starts(spark.createDataFrame(rows, "at long, bytes long"), 5000).tolist()
+    want, reached, size = [], 0, Counter()
+    for at, n in rows:
+        size[at] += n
+    for at in sorted(size):
+        if not want or reached // 5000 > shard:
+            want.append(at)
+            shard = reached // 5000
+        reached += size[at]
+    assert starts == want
+
+
+def test_comparisons_grow_with_the_number_of_vectors():
+    pick = np.random.default_rng(3)
+    compared, found = [], []
+    for n in (6_000, 60_000):
+        pivots, nearest = vector_duplicates.index_size(n)
+        points = vector_duplicates.unit(pick.normal(size=(n, 32)))
+        twins = vector_duplicates.unit(points[:500] + 0.04 * pick.normal(size=(500, 32)))
+        near = [np.sort(np.argsort(-(rows @ points[-pivots:].T), axis=1)[:, :nearest]) for rows in (points, twins)]
+        low, high = np.triu_indices(nearest, 1)
+        _, sizes = np.unique(near[0][:, low] * pivots + near[0][:, high], return_counts=True)
+        compared.append((sizes * (sizes - 1) // 2).sum())
+        found.append(np.mean([len(np.intersect1d(a, b)) > 1 for a, b in zip(near[0], near[1])]))
+    assert compared[1] < 20 * compared[0]
+    assert min(found) > 0.9
+
+
 def test_vectors_equal_comparing_all_pairs(spark, monkeypatch):
     pick = np.random.default_rng(4)
     points = [pick.normal(size=16) for _ in range(150)]

@@ -36,7 +36,7 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}
 WIDE_SPACE = re.compile(r"\s\s|^\s|\s$")
 
 #: Words remembered by a worker before it starts afresh. Only speed depends on it.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_000_000
 
 
 def read_ranks(path: str) -> list[bytes]:

@@ -26,8 +26,8 @@ from lectern.session import cut_lineage
 
 #: Vectors of one block; a task compares two blocks.
 BLOCK = 2048
-#: The least number of pivots, which serves so many vectors.
-PIVOTS, SERVED = 64, 6_000
+#: The least number of pivots, and how many vectors it serves: with more pivots, the lists of so few are too short to be worth a group.
+PIVOTS, SERVED = 64, 60_000
 
 
 def index_size(vectors: int) -> tuple[int, int]:

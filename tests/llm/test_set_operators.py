@@ -160,7 +160,8 @@ def test_shards_hold_equal_bytes_and_whole_ids(spark):
     assert starts == want
 
 
-def test_comparisons_grow_with_the_number_of_vectors():
+def test_comparisons_grow_with_the_number_of_vectors(monkeypatch):
+    monkeypatch.setattr(vector_duplicates, "SERVED", 6_000)
     pick = np.random.default_rng(3)
     compared, found = [], []
     for n in (6_000, 60_000):

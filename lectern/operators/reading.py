@@ -16,6 +16,18 @@ def pieces(value: str) -> Column:
     return F.array_distinct(F.filter(parts, lambda x: x != ""))
 
 
+def items_read(followers: DataFrame, checks: DataFrame, items: DataFrame) -> DataFrame:
+    """``user_id, list_id, at`` for every item of a followed list that its follower has read.
+
+    Each follower and list starts from the fewer: the list's items or all that the user has read. A popular
+    text in many lists would otherwise pair all its readers with all those lists, followed or not.
+    """
+    sized = followers.join(checks.groupBy("user_id").agg(F.count(F.lit(1)).alias("reads")), "user_id")
+    short = sized.where(F.col("items") <= F.col("reads")).select("user_id", "list_id").join(items, "list_id").join(checks, ["user_id", "text_id"])
+    long = sized.where(F.col("items") > F.col("reads")).select("user_id", "list_id").join(checks, "user_id").join(items, ["list_id", "text_id"])
+    return short.select("user_id", "list_id", "at").unionByName(long.select("user_id", "list_id", "at"))
+
+
 def list_progress(lists: DataFrame, list_elements: DataFrame, texts: DataFrame, interactions: DataFrame) -> DataFrame:
     """``user_id, list_id, items, checked, share, last_checked`` for every text list that a user owns, likes or watches.
 
@@ -28,10 +40,9 @@ def list_progress(lists: DataFrame, list_elements: DataFrame, texts: DataFrame,
     marked = interactions.where(F.col("interaction_kind").isin("list_like", "list_watchlist")) \
         .select(F.col("target_id").alias("list_id"), "user_id")
     followers = live.unionByName(marked).dropna().distinct().join(sizes, "list_id")
-    # Starts from what was read, as most followers of a long list have read little of it.
     checks = interactions.where(F.col("interaction_kind") == "checks").groupBy("user_id", F.col("target_id").alias("text_id")) \
         .agg(F.max("interaction_date").alias("at")).join(followers, "user_id", "left_semi")
-    read = checks.join(items, "text_id").groupBy("user_id", "list_id") \
+    read = items_read(followers, checks, items).groupBy("user_id", "list_id") \
         .agg(F.count(F.lit(1)).alias("checked"), F.max("at").alias("last_checked"))
     return followers.join(read, ["user_id", "list_id"], "left").na.fill(0, ["checked"]).select(
         "user_id", "list_id", "items", "checked", (F.col("checked") / F.col("items")).alias("share"), "last_checked")

@@ -49,3 +49,14 @@ def test_marks_count_once_in_subtotals(spark):
         table(spark, "authors", [{"author_id": 7, "author_nationality": "Chile, Peru"}])).collect()
     assert len(cube) == 2 * 3 * 3
     assert {(row["marks"], row["readers"]) for row in cube} == {(3, 1)}
+
+
+def test_only_followed_lists_meet_the_readers_of_their_texts(spark):
+    """A text that 50 users read and 40 lists hold: each user follows one short and one long list."""
+    items = spark.range(40).selectExpr("id AS list_id", "explode(if(id = 0, sequence(1L, 9L), array(1L))) AS text_id")
+    checks = spark.range(50).selectExpr("id AS user_id", "explode(array(1L, 2L)) AS text_id", "timestamp'2026-01-01' AS at")
+    followers = spark.range(50).selectExpr("id AS user_id", "explode(array((0L, 9L), (1 + id % 39, 1L))) AS f") \
+        .selectExpr("user_id", "f.col1 AS list_id", "f.col2 AS items")
+    read = reading.items_read(followers, checks, items)
+    assert read.groupBy("user_id").count().where("count = 3").count() == 50  # two texts of the long list, one of the other
+    assert read.join(followers, ["user_id", "list_id"], "left_anti").isEmpty()

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import heapq
 import json
 import uuid
 
@@ -50,8 +51,7 @@ class Changelog:
         self.schema = schema
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        if df.isEmpty():
-            return
+        # Written at once: looking for a first row would run the batch, with its state, twice.
         df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(
             f"{self.path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
@@ -174,19 +174,28 @@ _EVENT_COLS = ["interaction_id", "user_id", "interaction_kind", "type", "target_
 
 
 def _newest_n(n: int):
-    """Grouped-state function keeping each user's ``n`` newest events (ids counted once)."""
+    """Grouped-state function keeping each user's ``n`` newest events (ids counted once).
+
+    Most users have few events in a batch, so plain lists are much cheaper here than data frames.
+    """
+    number, date = _EVENT_COLS.index("interaction_id"), _EVENT_COLS.index("interaction_date")
+
+    def values(column):
+        """None for nulls; pandas turns whole numbers beside nulls into floats."""
+        return column.convert_dtypes().astype(object).where(column.notna(), None).tolist() if column.hasnans else column.tolist()
+
+    def newest_first(event):
+        return tuple((event[i] is not None, event[i] or 0) for i in (date, number))
+
     def update(key, batches, state):
-        frames = [b[_EVENT_COLS] for b in batches]
-        if state.exists:
-            frames.insert(0, pd.DataFrame(json.loads(state.get[0]), columns=_EVENT_COLS))
-        allev = pd.concat(frames, ignore_index=True)
-        allev["interaction_date"] = allev["interaction_date"].astype("Int64")
-        allev = allev.drop_duplicates("interaction_id")
-        top = allev.sort_values(["interaction_date", "interaction_id"], ascending=False).head(n).copy()
-        stored = top.astype(object).where(top.notna(), None)
-        state.update((json.dumps(stored.values.tolist()),))
-        top["rank"] = range(1, len(top) + 1)
-        yield top
+        events = {event[number]: event for event in json.loads(state.get[0])} if state.exists else {}
+        for batch in batches:
+            for event in zip(*(values(batch[c]) for c in _EVENT_COLS)):
+                events.setdefault(event[number], event)
+            events = {event[number]: event for event in heapq.nlargest(n, events.values(), newest_first)}
+        state.update((json.dumps(list(events.values())),))
+        yield pd.DataFrame([(*event, rank) for rank, event in enumerate(events.values(), 1)],
+                           columns=[*_EVENT_COLS, "rank"], dtype=object)
     return update
 
 

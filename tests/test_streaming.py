@@ -132,3 +132,29 @@ def test_feed_stream_takes_late_rows_after_a_stop(spark, sf_small):
     older.coalesce(1).write.mode("append").parquet(f"{base}/interactions.parquet")
     got = S.activity_feed_stream(spark, base, c.texts, c.authors, c.users, 4, E.DEFAULT_NOW, cp, out)
     _same(got, E.activity_feed(c.interactions, c.texts, c.authors, c.users, 4, E.DEFAULT_NOW))
+
+
+def test_a_batch_is_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def watched(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    path = tempfile.mkdtemp(prefix="lectern-changelog-")
+    rows = spark.range(100, numPartitions=4).mapInPandas(watched, "id long")
+    log = S.Changelog(path, rows.schema)
+    log.write_batch(rows, 0)
+    assert (log.history(spark).count(), computed.value) == (100, 100)
+
+
+def test_feed_state_keeps_nulls_last_and_ids_once(spark):
+    marks = spark.createDataFrame([(1, "checks", 7, 5, 10), (2, "checks", 8, 5, None), (1, "checks", 7, 5, 10), (3, "watch", 9, 5, 30)],
+                                  "interaction_id long, interaction_kind string, target_id long, user_id long, seconds long") \
+        .withColumn("interaction_date", F.timestamp_seconds("seconds")).drop("seconds")
+    base = tempfile.mkdtemp(prefix="lectern-feed-")
+    marks.coalesce(1).write.parquet(f"{base}/interactions.parquet")
+    log = S.Changelog(f"{base}/out", S.FEED_EVENT_SCHEMA)
+    S.run_stream(S.feed_updates(S.table_stream(spark, base, "interactions"), 3), log, f"{base}/cp")
+    assert [r["interaction_id"] for r in log.latest_groups(spark, ["user_id"]).orderBy("rank").collect()] == [3, 1, 2]

@@ -153,3 +153,22 @@ def test_empty_table(spark, corpus):
     assert quality.score_quality(none, corpus.select("doc_id", "quality")).count() == 0
     assert toxicity.score_toxicity(none, corpus.select("doc_id", "toxic")).count() == 0
     assert context_mixing.score_texts(none).count() == 0
+
+
+def test_kinds_of_texts_are_learned_from_every_text(spark):
+    texts = spark.range(5_000).selectExpr("concat('word', id % 7) AS text")
+    fits = [context_mixing.fit_kinds(texts.repartition(n).mapInArrow(context_mixing.profiles, "counts binary").localCheckpoint())
+            for n in (1, 6)]
+    assert (fits[0] == fits[1]).all()
+    # A kind's share counts one text more than it has, so the shares tell how many texts were learned from.
+    sizes = np.exp(fits[0][:, -1]) * (5_000 + context_mixing.KINDS)
+    assert np.allclose(sizes, np.rint(sizes)) and round(sizes.sum()) == 5_000 + context_mixing.KINDS
+
+
+def test_spelling_in_portions_changes_nothing(monkeypatch):
+    words = [f"word{i}".encode() for i in range(50)]
+    whole = context_mixing.spelling_counts(words)
+    costs = context_mixing.spelling_cost(words, whole)
+    monkeypatch.setattr(context_mixing, "SPELLED", 7)
+    assert (context_mixing.spelling_counts(words) == whole).all()
+    assert np.allclose(context_mixing.spelling_cost(words, whole), costs)

@@ -11,7 +11,7 @@ from lectern.operators import recommend, search, word_index
 from lectern.plans import refresh
 from lectern.sources.tables import Catalog
 from tests.conftest import data_root
-from tests.oracle import assert_same
+from tests.oracle import assert_same, rows_made
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -44,3 +44,10 @@ def test_peers_equal_comparing_all_users(spark, k, block):
                             spark.createDataFrame([(u,) for u in range(0, 120, 2)], "user_id long"), k, block).collect()
     assert sorted(map(tuple, found)) == sorted((a, b, len(sets[a] & sets[b])) for a in sets for b in range(0, 120, 2)
                                                if a != b and len(sets[a] & sets[b]) >= k)
+
+
+def test_readers_with_few_common_texts_are_not_paired_as_rows(spark):
+    pick = random.Random(7)
+    marks = [(user, text) for user in range(1000) for text in pick.sample(range(40), 12)]
+    found = recommend.peers(spark.createDataFrame(marks, "user_id long, text_id long"), spark.range(1000).toDF("user_id"), 10)
+    assert rows_made(found) < 100_000  # over 200,000 pairs share one of their less popular texts

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,5 +71,16 @@ def test_author_dimension_summary_matches_sql(spark, sf_small):
     assert_same(U.dimension_summary(U.run_author_dimension(spark, d)), d, U.AUTHOR_DIMENSION_SUMMARY_SQL)
 
 
+def test_combinations_of_one_author_are_made_by_several_tasks(spark):
+    authors = spark.createDataFrame([(1, "Q1", None), (2, "Q2", "f")], "author_id long, author_q string, author_gender string")
+    rows = [("Q1", f"b{i}", "B", f"d{i}", None, f"o{i}", f"l{i}") for i in range(6)] + [("Q2", None, "B", "d", "D", "o", "l")]
+    extract = spark.createDataFrame(rows, "author string, birthplace string, birthplacecountry string, deathplace string, "
+                                          "deathplacecountry string, occupations string, languages string")
+    found = U.author_dimension(authors, extract).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(tuple(r)[:-1] for r in found) == sorted(
+        (1, "Q1", f"b{b}", "B", f"d{d}", None, f"o{o}", None, f"l{l}") for b, d, o, l in product(range(6), repeat=4))
+    assert len({r.task for r in found}) > 1
+
+
 def test_author_attributes_match_dimension(spark, sf_small):
     assert_same(U.run_author_attributes(spark, sf_small), sf_small, U.AUTHOR_ATTRIBUTES_SQL)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -135,6 +136,16 @@ def test_nearest_examples_are_exact(monkeypatch):
         assert np.allclose(cosines, every[every > 0]) and np.allclose(plain[places] @ vector(query), cosines)
 
 
+def test_tasks_do_not_copy_the_examples(corpus):
+    path = toxicity.fit_examples(corpus, corpus.select("doc_id", "toxic"))
+    tracemalloc.start()
+    index = toxicity.load_index(path)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    arrays = [a for field in vars(index).values() for a in (field if isinstance(field, list) else [field]) if isinstance(a, np.ndarray)]
+    assert len(index.ids) > 200 and most < sum(a.nbytes for a in arrays) / 4
+
+
 def test_scores_count_words_as_a_plain_count_does(corpus, odd_docs):
     docs = corpus.select("doc_id", "text").union(odd_docs.select(F.col("doc_id") + 1000, "text"))
     texts = [(r["doc_id"], context_mixing.tokens(r["text"])) for r in docs.collect()]

@@ -183,3 +183,16 @@ def test_spelling_in_portions_changes_nothing(monkeypatch):
     monkeypatch.setattr(context_mixing, "SPELLED", 7)
     assert (context_mixing.spelling_counts(words) == whole).all()
     assert np.allclose(context_mixing.spelling_cost(words, whole), costs)
+
+
+def test_branches_count_the_words_below_them():
+    pick = np.random.default_rng(5)
+    code, kind, n = pick.choice(pick.integers(-2**63, 2**63, 40), 90), pick.integers(0, 3, 90), pick.integers(1, 9, 90)
+    rows = context_mixing.pd.DataFrame({"hash": code, "kind": kind, "n": n})
+    found = list(context_mixing.steps_down(rows, np.zeros((1, context_mixing.KINDS)), 0))
+    prefix = [code.view(np.uint64) >> np.uint64(63 - depth) for depth in range(len(found))]
+    for depth, (live, child, node, own_child, own_node) in enumerate(found):
+        for i, *counts in zip(live, child, node, own_child, own_node):
+            below, above = prefix[depth] == prefix[depth][i], prefix[depth] >> np.uint64(1) == prefix[depth][i] >> np.uint64(1)
+            assert counts == [n[x].sum() for x in (below, above, below & (kind == kind[i]), above & (kind == kind[i]))]
+    assert len(found) > 5
